@@ -98,10 +98,12 @@ def country_table_names(spark: SparkSession, base: str) -> DataFrame:
 
 def _staged_feed_rows(spark: SparkSession, base: str) -> DataFrame:
     files, lines = _feed(spark, base)
-    clean = cleaning.clean_records(files, lines)
-    widths = staging.batch_width_check(headers.file_status(files, lines), clean)
+    status = headers.file_status(files, lines)
+    classified = cleaning.classify_lines(files, lines, status=status)
+    blocks = staging.staging_blocks(classified)
+    verdict = staging.verdict_from_blocks(status, blocks)
     max_id = _staging(spark, base).agg(F.max("id")).collect()[0][0] or 0
-    return staging.stage_rows(clean, widths, int(max_id))
+    return staging.stage_classified(classified, blocks, verdict, int(max_id))
 
 
 def assign_arrival_ids(spark: SparkSession, base: str) -> DataFrame:
@@ -367,3 +369,63 @@ def resume_after_stop(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> Da
     stopped.write_country_rows()
     load.load_pending(store, as_of)
     return store.country_rows()
+
+
+# -- deliveries ----------------------------------------------------------------------
+
+
+def redelivered_files(spark: SparkSession, base: str) -> DataFrame:
+    from feedwright.operators import deliveries
+
+    return deliveries.redelivered_files(*_feed(spark, base))
+
+
+def duplicate_feed_lines(spark: SparkSession, base: str) -> DataFrame:
+    from feedwright.operators import deliveries
+
+    return deliveries.duplicate_feed_lines(tables.feed_lines(spark, base))
+
+
+def daily_feed_arrivals(spark: SparkSession, base: str) -> DataFrame:
+    from feedwright.operators import deliveries
+
+    return deliveries.daily_feed_arrivals(*_feed(spark, base))
+
+
+# -- identities, sketches and models --------------------------------------------------
+
+
+def identity_resolution(spark: SparkSession, base: str) -> DataFrame:
+    from feedwright.operators import identity
+
+    return identity.identity_resolution(_staging(spark, base))
+
+
+def approx_distinct_customers_by_country(spark: SparkSession, base: str) -> DataFrame:
+    from feedwright.operators import sketches
+
+    return sketches.approx_distinct_customers(rebuild_country_tables_rows(spark, base))
+
+
+def approx_age_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    from feedwright.operators import sketches
+
+    return sketches.approx_age_quantiles(rebuild_country_tables_rows(spark, base))
+
+
+def approx_heavy_customers(spark: SparkSession, base: str) -> DataFrame:
+    from feedwright.operators import sketches
+
+    return sketches.heavy_hitters(tables.feed_lines(spark, base).select("customer_id"), "customer_id")
+
+
+def predict_inactive(spark: SparkSession, base: str) -> DataFrame:
+    from feedwright.operators import models
+
+    return models.predict_inactive(_staging(spark, base))
+
+
+def forecast_weekly_consultations(spark: SparkSession, base: str) -> DataFrame:
+    from feedwright.operators import models
+
+    return models.forecast_weekly(rebuild_country_tables_rows(spark, base))

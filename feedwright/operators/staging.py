@@ -10,6 +10,14 @@ from feedwright.functions.cells import rtrim_spaces
 
 STAGED_COLUMNS = ("id", "batch_id", "file_id", "line_no") + BUSINESS_COLUMNS
 
+# Arrival ids are numbered per block of this many consecutive line numbers.
+SEQUENCE_BLOCK = 100_000
+BLOCK = "_seq_block"
+
+
+def sequence_block(order_col: str, block_size: int = SEQUENCE_BLOCK) -> Column:
+    return F.floor(F.col(order_col) / F.lit(block_size))
+
 
 def width_violation(widths=COLUMN_WIDTHS) -> Column:
     """True when any column is wider than declared once trailing spaces are removed."""
@@ -49,44 +57,59 @@ def trim_padded(df: DataFrame, columns=PADDED_COLUMNS) -> DataFrame:
     return df.withColumns({c: rtrim_spaces(F.col(c)) for c in columns})
 
 
+def block_offsets(counts: DataFrame, lead: str, rest: list[str], block: str, count_col: str) -> DataFrame:
+    """Exclusive running total of ``count_col`` over a per-block count table.
+
+    ``counts`` holds one row per (lead, *rest, block). The running total is
+    split by ``lead``; the per-lead totals (one row per lead value) get their
+    own tiny running total, so no window ever sees the whole table in one task.
+    """
+    before_lead = Window.orderBy(lead).rowsBetween(Window.unboundedPreceding, -1)
+    lead_offsets = (
+        counts.groupBy(lead)
+        .agg(F.sum(count_col).alias("_lead_n"))
+        .select(lead, F.coalesce(F.sum("_lead_n").over(before_lead), F.lit(0)).alias("_lead_off"))
+    )
+    before_block = Window.partitionBy(lead).orderBy(*rest, block).rowsBetween(Window.unboundedPreceding, -1)
+    return counts.join(lead_offsets, lead).select(
+        lead,
+        *rest,
+        block,
+        (F.col("_lead_off") + F.coalesce(F.sum(count_col).over(before_block), F.lit(0))).alias("_seq_off"),
+    )
+
+
+def number_blocks(df: DataFrame, offsets: DataFrame, keys: list[str], order_col: str, start: int, name: str) -> DataFrame:
+    """``start`` + block offset + position within the block (by ``order_col``)."""
+    in_block = Window.partitionBy(*keys).orderBy(order_col)
+    return (
+        df.join(offsets, keys)
+        .withColumn(name, (F.lit(start) + F.col("_seq_off") + F.row_number().over(in_block)).cast("long"))
+        .drop("_seq_off")
+    )
+
+
 def dense_sequence(
     df: DataFrame,
     group_cols: list[str],
     order_col: str,
     start: int,
     name: str = "id",
-    block_size: int = 100_000,
+    block_size: int = SEQUENCE_BLOCK,
 ) -> DataFrame:
     """Number rows ``start + 1, start + 2, ...`` in (group_cols, order_col) order.
 
     ``order_col`` must be an integer unique within each group. Rows are cut
     into blocks of at most ``block_size`` consecutive ``order_col`` values, so
-    no task ever ranks more than one block however large a group is. Only the
-    per-block counts (one row per block) get a running total; the first group
-    column splits that running total, and the per-value totals of the first
-    group column get a final tiny running total.
+    no task ever ranks more than one block however large a group is; only the
+    per-block counts (one row per block) get a running total.
     """
     lead, rest = group_cols[0], list(group_cols[1:])
-    blk = "_seq_block"
-    blocked = df.withColumn(blk, F.floor(F.col(order_col) / F.lit(block_size)))
-    keys = [lead, *rest, blk]
+    blocked = df.withColumn(BLOCK, sequence_block(order_col, block_size))
+    keys = [lead, *rest, BLOCK]
     counts = blocked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_seq_n"))
-    lead_totals = counts.groupBy(lead).agg(F.sum("_seq_n").alias("_seq_lead_n"))
-    before_lead = Window.orderBy(lead).rowsBetween(Window.unboundedPreceding, -1)
-    lead_offsets = lead_totals.select(
-        lead, F.coalesce(F.sum("_seq_lead_n").over(before_lead), F.lit(0)).alias("_seq_lead_off")
-    )
-    before_block = Window.partitionBy(lead).orderBy(*rest, blk).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.join(lead_offsets, lead).select(
-        *keys,
-        (F.col("_seq_lead_off") + F.coalesce(F.sum("_seq_n").over(before_block), F.lit(0))).alias("_seq_off"),
-    )
-    in_block = Window.partitionBy(*keys).orderBy(order_col)
-    return (
-        blocked.join(offsets, keys)
-        .withColumn(name, (F.lit(start) + F.col("_seq_off") + F.row_number().over(in_block)).cast("long"))
-        .drop(blk, "_seq_off")
-    )
+    offsets = block_offsets(counts, lead, rest, BLOCK, "_seq_n")
+    return number_blocks(blocked, offsets, keys, order_col, start, name).drop(BLOCK)
 
 
 def assign_arrival_ids(staged: DataFrame, max_staged_id: int) -> DataFrame:
@@ -99,3 +122,45 @@ def stage_rows(clean: DataFrame, width_check: DataFrame, max_staged_id: int) ->
     stageable = width_check.where("stageable").select("batch_id")
     rows = trim_padded(clean.join(stageable, "batch_id", "left_semi"))
     return assign_arrival_ids(rows, max_staged_id).select(*STAGED_COLUMNS)
+
+
+def staging_blocks(classified: DataFrame) -> DataFrame:
+    """One aggregation over classified lines feeding both the verdict and the ids.
+
+    Per (batch, file, block of line numbers): clean rows and clean rows that
+    break a width. The result has one row per block, far smaller than the feed.
+    """
+    clean = F.col("reason").isNull()
+    return classified.groupBy("batch_id", "file_id", sequence_block("line_no").alias(BLOCK)).agg(
+        F.count_if(clean).alias("clean_rows"),
+        F.count_if(clean & width_violation()).alias("width_violations"),
+    )
+
+
+def verdict_from_blocks(status: DataFrame, blocks: DataFrame) -> DataFrame:
+    """:func:`batch_width_check` computed from the per-block counts."""
+    per_files = status.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count_if(~F.col("readable")).alias("unreadable_files"),
+    )
+    per_rows = blocks.groupBy("batch_id").agg(
+        F.sum("clean_rows").alias("clean_rows"), F.sum("width_violations").alias("width_violations")
+    )
+    return (
+        per_files.join(per_rows, "batch_id", "left")
+        .na.fill({"clean_rows": 0, "width_violations": 0})
+        .withColumn("stageable", (F.col("unreadable_files") == 0) & (F.col("width_violations") == 0))
+        .select("batch_id", "files", "unreadable_files", "clean_rows", "width_violations", "stageable")
+    )
+
+
+def stage_classified(classified: DataFrame, blocks: DataFrame, verdict: DataFrame, max_staged_id: int) -> DataFrame:
+    """Staged rows from classified lines: clean rows of stageable batches, trimmed, with ids."""
+    stageable = verdict.where("stageable").select("batch_id")
+    counts = blocks.join(stageable, "batch_id", "left_semi").where(F.col("clean_rows") > 0)
+    offsets = block_offsets(counts, "batch_id", ["file_id"], BLOCK, "clean_rows")
+    rows = trim_padded(
+        classified.where(F.col("reason").isNull()).withColumn(BLOCK, sequence_block("line_no"))
+    )
+    keys = ["batch_id", "file_id", BLOCK]
+    return number_blocks(rows, offsets, keys, "line_no", max_staged_id, "id").select(*STAGED_COLUMNS)

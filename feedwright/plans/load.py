@@ -20,7 +20,7 @@ from feedwright.operators.cleaning import classify_lines
 from feedwright.operators.current import latest_per_customer, rankable, upsert
 from feedwright.operators.headers import file_status
 from feedwright.operators.routing import country_tables_per_batch, route_rows
-from feedwright.operators.staging import batch_width_check, stage_rows
+from feedwright.operators.staging import stage_classified, staging_blocks, verdict_from_blocks
 from feedwright.plans.store import LOADED, STAGED, FeedStore
 
 
@@ -44,18 +44,24 @@ def stage_batches(store: FeedStore, files: DataFrame, lines: DataFrame, batch_id
     files = files.where(F.col("batch_id").isin(batch_ids))
     lines = lines.join(files.select("file_id"), "file_id", "left_semi")
     status = file_status(files, lines).cache()
-    classified = classify_lines(files, lines, status=status).cache()
-    clean = classified.where(F.col("reason").isNull()).drop("readable", "reason")
-    widths = batch_width_check(status, clean).cache()
-    max_id = store.max_staged_id()
-    staged = stage_rows(clean, widths, max_id).withColumn("processed", F.lit(False))
+    classified = classify_lines(files, lines, status=status)
+    blocks = staging_blocks(classified).cache()
+    verdict = verdict_from_blocks(status, blocks).collect()
+    stageable = [r.batch_id for r in verdict if r.stageable]
+    staged = stage_classified(
+        classified.where(F.col("batch_id").isin(stageable)),
+        blocks,
+        store.spark.createDataFrame([(r.batch_id, r.stageable) for r in verdict], "batch_id long, stageable boolean"),
+        store.max_staged_id(),
+    ).withColumn("processed", F.lit(False))
+    store.write_staged(staged)
+    written = store.staged().where(F.col("batch_id").isin(stageable))
     store.ensure_country_tables(
-        [r.country_table for r in country_tables_per_batch(clean).select("country_table").distinct().collect()]
+        [r.country_table for r in country_tables_per_batch(written).select("country_table").distinct().collect()]
     )
-    store.write_staged(staged)
-    verdict = {r.batch_id: (r.clean_rows if r.stageable else 0) for r in widths.collect()}
-    store.record(STAGED, [(b, verdict.get(b, 0)) for b in batch_ids])
-    for cached in (classified, widths, status):
+    counts = {r.batch_id: (r.clean_rows if r.stageable else 0) for r in verdict}
+    store.record(STAGED, [(b, counts.get(b, 0)) for b in batch_ids])
+    for cached in (blocks, status):
         cached.unpersist()
     return store.staged().where(F.col("batch_id").isin(batch_ids))
 
