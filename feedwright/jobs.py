@@ -429,3 +429,7 @@ def forecast_weekly_consultations(spark: SparkSession, base: str) -> DataFrame:
     from feedwright.operators import models
 
     return models.forecast_weekly(rebuild_country_tables_rows(spark, base))
+
+
+def write_clean_feed_files(spark, base):
+    raise NotImplementedError

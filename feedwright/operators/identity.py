@@ -39,6 +39,9 @@ def connected_components(edges: DataFrame, node: str = "customer_id", key: str =
     node takes the smallest label among its keys. Labels only decrease, and the
     loop stops when a round changes none (checked with one count per round).
     """
+    from feedwright.session import checkpoint_dir
+
+    checkpoint_dir(edges.sparkSession)
     labels = edges.select(node).distinct().withColumn("label", F.col(node))
     for _ in range(max_rounds):
         key_label = edges.join(labels, node).groupBy(key).agg(F.min("label").alias("k_label"))

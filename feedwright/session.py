@@ -13,12 +13,20 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Raises when it is unset: jobs that keep state or cut lineage need a folder
-    every executor can reach, never a machine-local temporary one.
+    On a cluster it must be set: jobs that keep state or cut lineage need a
+    folder every executor can reach, never a machine-local temporary one. A
+    local-mode session (one machine) without the setting gets a fresh folder
+    under the system temporary directory.
     """
     path = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(f"{_CHECKPOINT_KEY} is not set; name a shared folder for job state")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"{_CHECKPOINT_KEY} is not set; name a shared folder for job state")
+        import tempfile
+
+        path = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="feedwright-"))
+    elif not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     return path
 
 
