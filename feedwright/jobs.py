@@ -431,5 +431,13 @@ def forecast_weekly_consultations(spark: SparkSession, base: str) -> DataFrame:
     return models.forecast_weekly(rebuild_country_tables_rows(spark, base))
 
 
-def write_clean_feed_files(spark, base):
-    raise NotImplementedError
+def write_clean_feed_files(spark: SparkSession, base: str) -> DataFrame:
+    """Write each readable file's clean rows as a delimited file; return them read back."""
+    from feedwright.sources import text_feed
+
+    files, lines = _feed(spark, base)
+    status = headers.file_status(files, lines)
+    clean = cleaning.classify_lines(files, lines, status=status).where(F.col("reason").isNull())
+    out = new_work_dir(spark, "clean-files")
+    text_feed.write_clean_feed(clean, out, status.where("readable").select("file_id"))
+    return text_feed.read_clean_feed(spark, out)
