@@ -153,3 +153,14 @@ def implausible_dates(files: DataFrame, clean: DataFrame) -> DataFrame:
         F.coalesce(F.col("last_consulted_date") < F.col("open_date"), F.lit(False)).alias("before_open"),
     )
     return flagged.where(F.col("future_dob") | F.col("after_arrival") | F.col("before_open"))
+
+
+def clean_text_records(records: DataFrame, null_words=NULL_WORDS) -> DataFrame:
+    """Clean records from one trusted, readable source of ten text cells.
+
+    For record sets that did not come through feed files (so there is no header
+    or line shape to check): null words become NULL, then the mandatory-field,
+    id-length and date rules apply. Extra columns (ids, batch) are kept.
+    """
+    cells = text_cells(records, null_words)
+    return typed_dates(cells.where(reject_reason(F.lit(True)).isNull()))
