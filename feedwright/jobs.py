@@ -88,7 +88,9 @@ def implausible_dates(spark: SparkSession, base: str) -> DataFrame:
 def batch_width_check(spark: SparkSession, base: str) -> DataFrame:
     """Per feed batch: whether it may be staged."""
     files, lines = _feed(spark, base)
-    return staging.batch_width_check(headers.file_status(files, lines), cleaning.clean_records(files, lines))
+    status = headers.file_status(files, lines)
+    blocks = staging.staging_blocks(cleaning.classify_lines(files, lines, status=status))
+    return staging.verdict_from_blocks(status, blocks).drop("country_tables")
 
 
 def country_table_names(spark: SparkSession, base: str) -> DataFrame:

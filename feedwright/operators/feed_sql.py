@@ -105,7 +105,7 @@ st AS (
 
 _TEXT_CELLS = ",\n    ".join(f"{cell_sql('l.' + c)} AS {c}" for c in BUSINESS_COLUMNS)
 
-_CLASSIFY_CTES = (
+CLASSIFY_CTES = (
     _STATUS_CTES
     + f""",
 tc AS (
@@ -132,8 +132,8 @@ clean AS (
 )"""
 )
 
-_STAGE_CTES = (
-    _CLASSIFY_CTES
+STAGE_CTES = (
+    CLASSIFY_CTES
     + f""",
 wf AS (SELECT batch_id, count(*) AS files, count(*) FILTER (WHERE NOT readable) AS unreadable_files FROM st GROUP BY batch_id),
 wr AS (
@@ -168,15 +168,15 @@ SELECT file_id, batch_id,
 FROM h2"""
 )
 
-CLEAN_FEED_RECORDS = "WITH" + _CLASSIFY_CTES + "\nSELECT * FROM clean"
+CLEAN_FEED_RECORDS = "WITH" + CLASSIFY_CTES + "\nSELECT * FROM clean"
 
 FEED_REJECTS = (
-    "WITH" + _CLASSIFY_CTES + "\nSELECT file_id, line_no, batch_id, reason FROM cr WHERE reason IS NOT NULL"
+    "WITH" + CLASSIFY_CTES + "\nSELECT file_id, line_no, batch_id, reason FROM cr WHERE reason IS NOT NULL"
 )
 
 FEED_QUALITY_BY_FILE = (
     "WITH"
-    + _CLASSIFY_CTES
+    + CLASSIFY_CTES
     + """
 SELECT f.file_id, f.batch_id,
   count(cr.line_no) AS lines,
@@ -196,15 +196,15 @@ SELECT c.file_id, c.line_no, CAST(c.cells AS INTEGER) AS cells, CAST(e.expected
        c.cells > e.expected AS is_long
 FROM c JOIN e USING (file_id) WHERE c.cells <> e.expected"""
 
-BATCH_WIDTH_CHECK = "WITH" + _STAGE_CTES + "\nSELECT * FROM verdict"
+BATCH_WIDTH_CHECK = "WITH" + STAGE_CTES + "\nSELECT * FROM verdict"
 
-STAGE_FEED_BATCHES = "WITH" + _STAGE_CTES + "\nSELECT * FROM staged"
+STAGE_FEED_BATCHES = "WITH" + STAGE_CTES + "\nSELECT * FROM staged"
 
-ASSIGN_ARRIVAL_IDS = "WITH" + _STAGE_CTES + "\nSELECT file_id, line_no, batch_id, id FROM staged"
+ASSIGN_ARRIVAL_IDS = "WITH" + STAGE_CTES + "\nSELECT file_id, line_no, batch_id, id FROM staged"
 
 COLUMN_NULL_PROFILE = (
     "WITH"
-    + _CLASSIFY_CTES
+    + CLASSIFY_CTES
     + ",\nper_batch AS (SELECT batch_id, count(*) AS total_rows, "
     + ", ".join(f"count(*) FILTER (WHERE {c} IS NULL) AS n_{c}" for c in BUSINESS_COLUMNS)
     + " FROM clean GROUP BY batch_id)\n"
@@ -215,7 +215,7 @@ COLUMN_NULL_PROFILE = (
 
 UNPARSEABLE_DATES = (
     "WITH"
-    + _CLASSIFY_CTES
+    + CLASSIFY_CTES
     + f"""
 SELECT file_id, count(*) AS lines,
   count(*) FILTER (WHERE open_date IS NOT NULL AND {date_sql('open_date')} IS NULL) AS bad_open_date,
@@ -226,19 +226,19 @@ FROM tc WHERE readable GROUP BY file_id"""
 )
 
 DISTINCT_COUNTRIES_PER_BATCH = (
-    "WITH" + _CLASSIFY_CTES + "\nSELECT batch_id, country, count(*) AS rows FROM clean GROUP BY batch_id, country"
+    "WITH" + CLASSIFY_CTES + "\nSELECT batch_id, country, count(*) AS rows FROM clean GROUP BY batch_id, country"
 )
 
 COUNTRY_TABLE_NAMES = (
     "WITH"
-    + _CLASSIFY_CTES
+    + CLASSIFY_CTES
     + f"\nSELECT DISTINCT batch_id, {country_table_sql('country')} AS country_table FROM clean "
     + f"WHERE {country_table_sql('country')} IS NOT NULL"
 )
 
 IMPLAUSIBLE_DATES = (
     "WITH"
-    + _CLASSIFY_CTES
+    + CLASSIFY_CTES
     + """,
 fl AS (
   SELECT c.file_id, c.line_no,
@@ -252,7 +252,7 @@ SELECT * FROM fl WHERE future_dob OR after_arrival OR before_open"""
 
 BATCH_RECONCILIATION = (
     "WITH"
-    + _STAGE_CTES
+    + STAGE_CTES
     + f""",
 b AS (SELECT DISTINCT batch_id FROM feed_files),
 per AS (
@@ -321,7 +321,7 @@ HAVING count(*) >= 0.01 * (SELECT count(*) FROM feed_lines)"""
 
 WRITE_CLEAN_FEED_FILES = (
     "WITH"
-    + _CLASSIFY_CTES
+    + CLASSIFY_CTES
     + """
 SELECT file_id, row_number() OVER (PARTITION BY file_id ORDER BY line_no) AS row_no,
   customer_name, customer_id, strftime(open_date, '%Y-%m-%d') AS open_date,

@@ -130,10 +130,13 @@ def staging_blocks(classified: DataFrame) -> DataFrame:
     Per (batch, file, block of line numbers): clean rows and clean rows that
     break a width. The result has one row per block, far smaller than the feed.
     """
+    from feedwright.functions.countries import country_table
+
     clean = F.col("reason").isNull()
     return classified.groupBy("batch_id", "file_id", sequence_block("line_no").alias(BLOCK)).agg(
         F.count_if(clean).alias("clean_rows"),
         F.count_if(clean & width_violation()).alias("width_violations"),
+        F.collect_set(F.when(clean, country_table(F.col("country")))).alias("country_tables"),
     )
 
 
@@ -144,13 +147,17 @@ def verdict_from_blocks(status: DataFrame, blocks: DataFrame) -> DataFrame:
         F.count_if(~F.col("readable")).alias("unreadable_files"),
     )
     per_rows = blocks.groupBy("batch_id").agg(
-        F.sum("clean_rows").alias("clean_rows"), F.sum("width_violations").alias("width_violations")
+        F.sum("clean_rows").alias("clean_rows"),
+        F.sum("width_violations").alias("width_violations"),
+        F.array_distinct(F.flatten(F.collect_list("country_tables"))).alias("country_tables"),
     )
     return (
         per_files.join(per_rows, "batch_id", "left")
         .na.fill({"clean_rows": 0, "width_violations": 0})
         .withColumn("stageable", (F.col("unreadable_files") == 0) & (F.col("width_violations") == 0))
-        .select("batch_id", "files", "unreadable_files", "clean_rows", "width_violations", "stageable")
+        .select(
+            "batch_id", "files", "unreadable_files", "clean_rows", "width_violations", "stageable", "country_tables"
+        )
     )
 
 

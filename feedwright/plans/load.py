@@ -19,7 +19,7 @@ from feedwright.config import DEFAULT_AS_OF
 from feedwright.operators.cleaning import classify_lines
 from feedwright.operators.current import latest_per_customer, rankable, upsert
 from feedwright.operators.headers import file_status
-from feedwright.operators.routing import country_tables_per_batch, route_rows
+from feedwright.operators.routing import route_rows
 from feedwright.operators.staging import stage_classified, staging_blocks, verdict_from_blocks
 from feedwright.plans.store import LOADED, STAGED, FeedStore
 
@@ -52,13 +52,10 @@ def stage_batches(store: FeedStore, files: DataFrame, lines: DataFrame, batch_id
         classified.where(F.col("batch_id").isin(stageable)),
         blocks,
         store.spark.createDataFrame([(r.batch_id, r.stageable) for r in verdict], "batch_id long, stageable boolean"),
-        store.max_staged_id(),
+        store.max_staged_id(exclude=batch_ids),
     ).withColumn("processed", F.lit(False))
     store.write_staged(staged)
-    written = store.staged().where(F.col("batch_id").isin(stageable))
-    store.ensure_country_tables(
-        [r.country_table for r in country_tables_per_batch(written).select("country_table").distinct().collect()]
-    )
+    store.ensure_country_tables(sorted({t for r in verdict if r.stageable for t in (r.country_tables or [])}))
     counts = {r.batch_id: (r.clean_rows if r.stageable else 0) for r in verdict}
     store.record(STAGED, [(b, counts.get(b, 0)) for b in batch_ids])
     for cached in (blocks, status):
@@ -79,14 +76,16 @@ class LoadRun:
     same partitions and snapshot content, so no row is ever routed twice.
     """
 
-    def __init__(self, store: FeedStore, as_of=DEFAULT_AS_OF, policy: str = "overwrite", run_key: Column | None = None):
+    def __init__(self, store: FeedStore, as_of=DEFAULT_AS_OF, policy: str = "overwrite", per_batch_runs: bool = False):
         self.store = store
         self.as_of = as_of
         self.policy = policy
-        self.run_key = run_key
         staging = store.staging()
         self.pending = staging.where(~F.col("processed"))
-        self.batch_ids = sorted(r.batch_id for r in self.pending.select("batch_id").distinct().collect())
+        kinds = self.pending.select("batch_id", F.col("file_id").isNotNull().alias("fed")).distinct().collect()
+        self.batch_ids = sorted({r.batch_id for r in kinds})
+        fed = sorted({r.batch_id for r in kinds if r.fed})
+        self.run_key = run_key_for(fed) if per_batch_runs else None
         self.snapshot: str | None = None
 
     def merged_summary(self) -> DataFrame:
@@ -120,24 +119,32 @@ class LoadRun:
         self.mark_processed()
 
 
-def load_pending(store: FeedStore, as_of=DEFAULT_AS_OF, policy: str = "overwrite", run_key: Column | None = None) -> LoadRun:
-    """Load every pending staging row (upsert, route, mark) and return the finished run."""
+def load_pending(
+    store: FeedStore, as_of=DEFAULT_AS_OF, policy: str = "overwrite", per_batch_runs: bool = False
+) -> LoadRun:
+    """Load every pending staging row (upsert, route, mark) and return the finished run.
+
+    With ``per_batch_runs`` the pending feed batches are merged as if each had
+    been loaded in its own run, in ascending batch order (rows pending from
+    before any feed batch go with the first one); otherwise all pending rows
+    form one run.
+    """
     store.ensure_tables()
-    run = LoadRun(store, as_of, policy, run_key)
+    run = LoadRun(store, as_of, policy, per_batch_runs)
     run.run()
     return run
 
 
-def run_key_for(new_batches: list[int]) -> Column:
-    """Rank key of the run that loads a row when ``new_batches`` load one after another.
+def run_key_for(feed_batches: list[int]) -> Column:
+    """Rank key of the run that loads a row when ``feed_batches`` load one after another.
 
-    Rows pending before the first new batch load with it; each new batch's rows
-    load in that batch's own run.
+    Rows of an earlier, non-feed batch load with the first feed batch; each feed
+    batch's rows load in that batch's own run.
     """
-    if not new_batches:
+    if not feed_batches:
         return F.lit(0).cast("long")
-    return F.when(F.col("batch_id").isin(new_batches), F.col("batch_id")).otherwise(
-        F.lit(min(new_batches))
+    return F.when(F.col("batch_id").isin(feed_batches), F.col("batch_id")).otherwise(
+        F.lit(min(feed_batches))
     ).cast("long")
 
 
@@ -152,7 +159,7 @@ def run_feed(
     """Stage every new feed batch and load, equal to one run per batch in ascending order."""
     new = new_feed_batches(store, files) if batch_ids is None else sorted(batch_ids)
     stage_batches(store, files, lines, new)
-    return load_pending(store, as_of, policy, run_key_for(new))
+    return load_pending(store, as_of, policy, per_batch_runs=True)
 
 
 def run_feed_per_batch(

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from feedwright.config import BUSINESS_COLUMNS
 from feedwright.operators.current import CURRENT_COLUMNS
-from feedwright.session import exists, join_path
+from feedwright.session import exists, join_path, mkdirs
 
 STAGING_SCHEMA = T.StructType(
     [
@@ -120,23 +120,17 @@ class FeedStore:
 
     # -- creation (idempotent) ----------------------------------------------
     def ensure_tables(self) -> None:
-        """Create the staging, country-row and summary tables when absent."""
-        if not exists(self.spark, self.staging_dir):
-            self._empty(STAGING_SCHEMA).write.partitionBy("batch_id").parquet(self.staging_dir)
-        if not exists(self.spark, self.country_dir):
-            self._empty(COUNTRY_ROW_SCHEMA).write.partitionBy("country_table", "batch_id").parquet(
-                self.country_dir
-            )
-        if not exists(self.spark, self.ledger_dir):
-            self._empty(LEDGER_SCHEMA).write.parquet(self.ledger_dir)
+        """Create the staging, country-row, summary and ledger folders when absent.
+
+        Every read names its schema, so an empty folder is an empty table.
+        """
+        for path in (self.staging_dir, self.country_dir, self.current_dir, self.ledger_dir):
+            mkdirs(self.spark, path)
 
     def ensure_country_tables(self, tables: list[str]) -> None:
-        """Create an empty folder for each named country table that has none yet."""
+        """Create the folder of each named country table; existing rows stay."""
         for table in tables:
-            path = self.country_table_dir(table)
-            if not exists(self.spark, path):
-                schema = T.StructType([f for f in COUNTRY_ROW_SCHEMA.fields if f.name != "country_table"])
-                self._empty(schema).write.partitionBy("batch_id").parquet(path)
+            mkdirs(self.spark, self.country_table_dir(table))
 
     def _empty(self, schema: T.StructType) -> DataFrame:
         return self.spark.createDataFrame([], schema)
@@ -187,9 +181,16 @@ class FeedStore:
             own = own.withColumn("processed", F.col("processed") | F.col("batch_id").isin(loaded))
         return own
 
-    def max_staged_id(self) -> int:
-        """Largest arrival id in staging (0 when empty); one aggregated value."""
-        row = self.staging().agg(F.max("id").alias("m")).collect()[0]
+    def max_staged_id(self, exclude: list[int] | None = None) -> int:
+        """Largest arrival id in staging (0 when empty), ignoring the ``exclude`` batches.
+
+        Excluding the batches about to be (re)staged makes a repeated staging of
+        an interrupted batch give the same ids again.
+        """
+        rows = self.staging()
+        if exclude:
+            rows = rows.where(~F.col("batch_id").isin(exclude))
+        row = rows.agg(F.max("id").alias("m")).collect()[0]
         return int(row.m or 0)
 
     def snapshot_name(self) -> str | None:

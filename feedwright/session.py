@@ -64,6 +64,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def mkdirs(spark: SparkSession, path: str) -> None:
+    """Create a folder (and its parents) through Hadoop's file system."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(jpath)
+
+
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty if it does not exist)."""
     jvm = spark.sparkContext._jvm
