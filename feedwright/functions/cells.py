@@ -18,7 +18,7 @@ def unquote(c: str | Column) -> Column:
     A cell that is not wrapped (no quote at both ends) is returned unchanged.
     """
     c = _col(c)
-    wrapped = c.rlike(r'(?s)^".*"$') & (F.length(c) >= 2)
+    wrapped = c.startswith('"') & c.endswith('"') & (F.length(c) >= 2)
     inner = F.substring(c, F.lit(2), F.length(c) - 2)
     return F.when(wrapped, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(c)
 

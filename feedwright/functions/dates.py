@@ -13,9 +13,14 @@ def _col(c: str | Column) -> Column:
 
 
 def parse_yyyymmdd(c: str | Column) -> Column:
-    """A date when the text is exactly eight ASCII digits forming a real date, else NULL."""
+    """A date when the text is exactly eight ASCII digits forming a real date, else NULL.
+
+    The digits are rearranged to ISO form and cast, which uses Spark's
+    built-in date parser instead of a pattern formatter (several times faster).
+    """
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
+    iso = F.concat(F.substring(c, 1, 4), F.lit("-"), F.substring(c, 5, 2), F.lit("-"), F.substring(c, 7, 2))
+    return F.when(c.rlike(r"^[0-9]{8}$"), iso.try_cast("date"))
 
 
 def dob_as_yyyymmdd(c: str | Column) -> Column:
