@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.functions.cells import rtrim_spaces
@@ -16,9 +16,16 @@ def rankable(rows: DataFrame) -> DataFrame:
 
 
 def rank_consultations(rows: DataFrame) -> DataFrame:
-    """Number each customer's rows from newest consultation to oldest (ties: later arrival first)."""
-    w = Window.partitionBy("customer_id").orderBy(F.col("last_consulted_date").desc(), F.col("id").desc())
-    return rows.select("id", "customer_id", "last_consulted_date", F.row_number().over(w).alias("rn"))
+    """Number each customer's rows from newest consultation to oldest (ties: later arrival first).
+
+    Numbered per block of one day and bounded id range (see
+    :mod:`feedwright.operators.ordered`), so a customer with a large share of
+    the rows is spread over many tasks.
+    """
+    from feedwright.operators.ordered import row_number_by_date
+
+    picked = rows.select("id", "customer_id", "last_consulted_date")
+    return row_number_by_date(picked, "customer_id", "last_consulted_date", "id", descending=True)
 
 
 def latest_per_customer(rows: DataFrame, order: list[Column] | None = None) -> DataFrame:

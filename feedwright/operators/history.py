@@ -148,31 +148,28 @@ def top_customers_by_records(staging: DataFrame, k: int = 10) -> DataFrame:
 
 
 def country_history_periods(staging: DataFrame) -> DataFrame:
-    """Each customer's run-length periods of consecutive records with one country.
+    """Each customer's periods of consecutive records (by date, then id) with one country.
 
-    Rows are first collapsed per (customer, date, id) order into change flags
-    with ``lag``; a running sum numbers the periods.
+    Runs are numbered block by block (:func:`~feedwright.operators.ordered.runs_by_date`),
+    so no task holds all rows of a customer; a period's end is the next
+    period's start, found by an equi-join on the period number.
     """
+    from feedwright.operators.ordered import runs_by_date
+
     rows = staging.where(
         F.col("last_consulted_date").isNotNull() & F.col("country").isNotNull()
     ).select("customer_id", "id", "last_consulted_date", rtrim_spaces(F.col("country")).alias("country"))
-    w = Window.partitionBy("customer_id").orderBy("last_consulted_date", "id")
-    flagged = rows.withColumn(
-        "_new", F.coalesce(F.lag("country").over(w) != F.col("country"), F.lit(True)).cast("int")
-    ).withColumn("period_no", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
-    periods = flagged.groupBy("customer_id", "period_no").agg(
-        F.first("country").alias("country"),
-        F.min(F.struct("last_consulted_date", "id")).alias("_first"),
+    numbered = runs_by_date(rows, "customer_id", "last_consulted_date", "id", "country")
+    periods = numbered.groupBy("customer_id", F.col("run_no").alias("period_no")).agg(
+        F.any_value("country").alias("country"),
+        F.min("last_consulted_date").alias("valid_from"),
         F.count(F.lit(1)).alias("records"),
     )
-    nxt = Window.partitionBy("customer_id").orderBy("period_no")
-    return periods.select(
-        "customer_id",
-        "period_no",
-        "country",
-        F.col("_first.last_consulted_date").alias("valid_from"),
-        F.lead(F.col("_first.last_consulted_date")).over(nxt).alias("valid_to"),
-        "records",
+    following = periods.select(
+        "customer_id", (F.col("period_no") - 1).alias("period_no"), F.col("valid_from").alias("valid_to")
+    )
+    return periods.join(following, ["customer_id", "period_no"], "left").select(
+        "customer_id", "period_no", "country", "valid_from", "valid_to", "records"
     )
 
 
