@@ -13,12 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_SIZE = 100_000
-_EPOCH = F.lit("1970-01-01").cast("date")
 
 
 def _keys(date: str, ident: str, descending: bool, block_size: int) -> dict[str, Column]:
     sign = -1 if descending else 1
-    day = F.datediff(F.col(date), _EPOCH) * sign
+    day = F.datediff(F.col(date), F.lit("1970-01-01").cast("date")) * sign
     pos = F.col(ident) * sign
     return {"_day": day, "_blk": F.floor(pos / F.lit(block_size)), "_pos": pos}
 
