@@ -15,12 +15,18 @@ def _col(c: str | Column) -> Column:
 def parse_yyyymmdd(c: str | Column) -> Column:
     """A date when the text is exactly eight ASCII digits forming a real date, else NULL.
 
-    The digits are rearranged to ISO form and cast, which uses Spark's
-    built-in date parser instead of a pattern formatter (several times faster).
+    Year, month and day are checked arithmetically (month length, leap years)
+    before ``make_date`` builds the value, so invalid input never raises and no
+    date formatter runs per row.
     """
     c = _col(c)
-    iso = F.concat(F.substring(c, 1, 4), F.lit("-"), F.substring(c, 5, 2), F.lit("-"), F.substring(c, 7, 2))
-    return F.when(c.rlike(r"^[0-9]{8}$"), iso.try_cast("date"))
+    y = F.substring(c, 1, 4).try_cast("int")
+    m = F.substring(c, 5, 2).try_cast("int")
+    d = F.substring(c, 7, 2).try_cast("int")
+    leap = ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
+    month_days = F.when(m == 2, F.when(leap, 29).otherwise(28)).when(m.isin(4, 6, 9, 11), 30).otherwise(31)
+    valid = c.rlike(r"^[0-9]{8}$") & (y >= 1) & (m >= 1) & (m <= 12) & (d >= 1) & (d <= month_days)
+    return F.when(valid, F.make_date(y, m, d))
 
 
 def dob_as_yyyymmdd(c: str | Column) -> Column:

@@ -95,14 +95,16 @@ def malformed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def file_status(files: DataFrame, lines: DataFrame) -> DataFrame:
+def file_status(files: DataFrame, lines: DataFrame | None = None, widest: DataFrame | None = None) -> DataFrame:
     """Per file: batch, arrival, header verdict and whether it is readable.
 
     A file is readable when its header is right and none of its lines carries
     more cells than the header. The per-file maximum cell count is a partial
-    (map-side) aggregation, so the line table is never shuffled whole.
+    (map-side) aggregation, so the line table is never shuffled whole;
+    ``widest`` (file_id, max_cells) may pass it precomputed instead of ``lines``.
     """
-    widest = lines.groupBy("file_id").agg(F.max(line_cell_count()).alias("max_cells"))
+    if widest is None:
+        widest = lines.groupBy("file_id").agg(F.max(line_cell_count()).alias("max_cells"))
     return (
         files.select(
             "file_id",

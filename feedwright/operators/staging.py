@@ -140,6 +140,38 @@ def staging_blocks(classified: DataFrame) -> DataFrame:
     )
 
 
+def line_blocks(lines: DataFrame) -> DataFrame:
+    """One pass over raw lines: per (file, block of line numbers) what staging needs.
+
+    ``max_cells`` decides the file's readability; ``clean_rows``,
+    ``width_violations`` and ``country_tables`` count the lines that pass the
+    record rules, as if the file were readable (the caller drops unreadable
+    files at block level). Output has one row per block.
+    """
+    from feedwright.functions.countries import country_table
+    from feedwright.operators.cleaning import reject_reason, text_cells
+    from feedwright.operators.headers import line_cell_count
+
+    counted = lines.select(
+        "file_id", "line_no", line_cell_count().alias("_cells"), *BUSINESS_COLUMNS
+    )
+    cells = text_cells(counted)
+    clean = reject_reason(F.lit(True)).isNull()
+    return cells.groupBy("file_id", sequence_block("line_no").alias(BLOCK)).agg(
+        F.max("_cells").alias("max_cells"),
+        F.count_if(clean).alias("clean_rows"),
+        F.count_if(clean & width_violation()).alias("width_violations"),
+        F.collect_set(F.when(clean, country_table(F.col("country")))).alias("country_tables"),
+    )
+
+
+def readable_blocks(blocks: DataFrame, status: DataFrame) -> DataFrame:
+    """Blocks of readable files, keyed by batch, in the layout of :func:`staging_blocks`."""
+    return blocks.join(status.where("readable").select("file_id", "batch_id"), "file_id").select(
+        "batch_id", "file_id", BLOCK, "clean_rows", "width_violations", "country_tables"
+    )
+
+
 def verdict_from_blocks(status: DataFrame, blocks: DataFrame) -> DataFrame:
     """:func:`batch_width_check` computed from the per-block counts."""
     per_files = status.groupBy("batch_id").agg(

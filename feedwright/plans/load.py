@@ -20,7 +20,7 @@ from feedwright.operators.cleaning import classify_lines
 from feedwright.operators.current import latest_per_customer, rankable, upsert
 from feedwright.operators.headers import file_status
 from feedwright.operators.routing import route_rows
-from feedwright.operators.staging import stage_classified, staging_blocks, verdict_from_blocks
+from feedwright.operators.staging import line_blocks, readable_blocks, stage_classified, verdict_from_blocks
 from feedwright.plans.store import LOADED, STAGED, FeedStore
 
 
@@ -43,9 +43,13 @@ def stage_batches(store: FeedStore, files: DataFrame, lines: DataFrame, batch_id
         return store.staged().limit(0)
     files = files.where(F.col("batch_id").isin(batch_ids))
     lines = lines.join(files.select("file_id"), "file_id", "left_semi")
-    status = file_status(files, lines).cache()
+    # Pass 1: one scan gives readability, the batch verdict and the id blocks.
+    raw_blocks = line_blocks(lines).cache()
+    widest = raw_blocks.groupBy("file_id").agg(F.max("max_cells").alias("max_cells"))
+    status = file_status(files, widest=widest).cache()
+    blocks = readable_blocks(raw_blocks, status)
+    # Pass 2: classify again and number the staged rows.
     classified = classify_lines(files, lines, status=status)
-    blocks = staging_blocks(classified).cache()
     verdict = verdict_from_blocks(status, blocks).collect()
     stageable = [r.batch_id for r in verdict if r.stageable]
     staged = stage_classified(
@@ -58,7 +62,7 @@ def stage_batches(store: FeedStore, files: DataFrame, lines: DataFrame, batch_id
     store.ensure_country_tables(sorted({t for r in verdict if r.stageable for t in (r.country_tables or [])}))
     counts = {r.batch_id: (r.clean_rows if r.stageable else 0) for r in verdict}
     store.record(STAGED, [(b, counts.get(b, 0)) for b in batch_ids])
-    for cached in (blocks, status):
+    for cached in (raw_blocks, status):
         cached.unpersist()
     return store.staged().where(F.col("batch_id").isin(batch_ids))
 
