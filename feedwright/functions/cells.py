@@ -34,11 +34,16 @@ def clean_cell(c: str | Column, null_words: tuple[str, ...] = NULL_WORDS) -> Col
     return null_word(unquote(c), null_words)
 
 
+# White-space characters removed around codes: space, tab, line feed, carriage
+# return, vertical tab and form feed.
+WHITESPACE = " \t\n\r\x0b\x0c"
+
+
 def rtrim_spaces(c: str | Column) -> Column:
     """Remove trailing space characters only (tabs and other whitespace stay)."""
-    return F.regexp_replace(_col(c), r" +$", "")
+    return F.rtrim(_col(c))
 
 
 def strip_whitespace(c: str | Column) -> Column:
-    """Remove surrounding whitespace (spaces, tabs and other Unicode white space)."""
-    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+    """Remove surrounding white space (spaces, tabs and the other ASCII white space)."""
+    return F.btrim(_col(c), F.lit(WHITESPACE))
