@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,10 +44,11 @@ def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, counters: int
     """Items with at least ``share`` of all rows, with estimates, from one scan.
 
     Each task builds a Misra-Gries summary of its rows (``counters`` entries),
-    summaries are merged by summing and reducing again, so only summaries cross
+    summaries are merged by summing, so only summaries (not rows) cross
     the network. Estimates never exceed the true count and are low by at most
     total / (counters + 1); items are reported when the estimate reaches
-    ``share`` minus that bound, so every item at ``share`` is found.
+    ``share`` minus that bound, so every item at ``share`` is found and none
+    below ``share`` minus twice the bound.
     """
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -64,22 +65,15 @@ def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, counters: int
         yield pd.concat([out, pd.DataFrame({"item": [_TOTAL], "count": [total]})], ignore_index=True)
 
     summaries = df.select(column).mapInPandas(summarise, _SUMMARY)
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("count"))
-    total = merged.where(F.col("item") == _TOTAL).select(F.col("count").alias("_total"), F.lit(1).alias("_k"))
-    items = merged.where(F.col("item") != _TOTAL)
-    # Reduce the merged summary to ``counters`` entries: subtract the (counters+1)-th count.
-    by_count = Window.orderBy(F.col("count").desc())
-    ranked = items.withColumn("_r", F.row_number().over(by_count))
-    cut = ranked.where(F.col("_r") == counters + 1).select(F.col("count").alias("_cut"), F.lit(1).alias("_k"))
-    reduced = (
-        ranked.withColumn("_k", F.lit(1))
-        .join(F.broadcast(cut), "_k", "left")
-        .select("item", (F.col("count") - F.coalesce(F.col("_cut"), F.lit(0))).alias("est"), "_k")
-        .where(F.col("est") > 0)
-    )
+    # Summed task summaries undercount an item by at most the sum of the task
+    # bounds, total / (counters + 1); no further reduction is needed.
+    merged = summaries.groupBy("item").agg(F.sum("count").alias("est"))
+    total = merged.where(F.col("item") == _TOTAL).select(F.col("est").alias("_total"), F.lit(1).alias("_k"))
     bound = 1.0 / (counters + 1)
     return (
-        reduced.join(F.broadcast(total), "_k")
+        merged.where(F.col("item") != _TOTAL)
+        .withColumn("_k", F.lit(1))
+        .join(F.broadcast(total), "_k")
         .where(F.col("est") >= (share - bound) * F.col("_total"))
         .select(F.col("item").alias(column), F.col("est").cast("double").alias("est_lines"))
     )
