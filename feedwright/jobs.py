@@ -186,9 +186,14 @@ def rebuild_country_tables_rows(spark: SparkSession, base: str, as_of=DEFAULT_AS
 
 def rebuild_country_tables(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Backfill: rewrite every country table from the whole staging table."""
+    from feedwright.plans.store import LOADED
+
     store = FeedStore(spark, new_work_dir(spark, "rebuild"))
     store.ensure_tables()
-    store.write_country_rows(rebuild_country_tables_rows(spark, base, as_of))
+    attempt = store.new_attempt()
+    store.write_country_rows(rebuild_country_tables_rows(spark, base, as_of), attempt)
+    batches = [r.batch_id for r in _staging(spark, base).select("batch_id").distinct().collect()]
+    store.record(LOADED, [(b, None) for b in batches], as_of=as_of, attempt=attempt)
     return store.country_rows()
 
 
@@ -443,3 +448,11 @@ def write_clean_feed_files(spark: SparkSession, base: str) -> DataFrame:
     out = new_work_dir(spark, "clean-files")
     text_feed.write_clean_feed(clean, out, status.where("readable").select("file_id"))
     return text_feed.read_clean_feed(spark, out)
+
+
+def load_ledger(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Run the whole feed load, then report per batch what was staged and loaded, and when."""
+    store = _store(spark, base, "ledger")
+    files, lines = _feed(spark, base)
+    load.run_feed(store, files, lines, as_of)
+    return load.ledger_report(store)

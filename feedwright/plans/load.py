@@ -58,10 +58,11 @@ def stage_batches(store: FeedStore, files: DataFrame, lines: DataFrame, batch_id
         store.spark.createDataFrame([(r.batch_id, r.stageable) for r in verdict], "batch_id long, stageable boolean"),
         store.max_staged_id(exclude=batch_ids),
     ).withColumn("processed", F.lit(False))
-    store.write_staged(staged)
+    attempt = store.new_attempt()
+    store.write_staged(staged, attempt)
     store.ensure_country_tables(sorted({t for r in verdict if r.stageable for t in (r.country_tables or [])}))
     counts = {r.batch_id: (r.clean_rows if r.stageable else 0) for r in verdict}
-    store.record(STAGED, [(b, counts.get(b, 0)) for b in batch_ids])
+    store.record(STAGED, [(b, counts.get(b, 0)) for b in batch_ids], attempt=attempt)
     for cached in (raw_blocks, status):
         cached.unpersist()
     return store.staged().where(F.col("batch_id").isin(batch_ids))
@@ -71,13 +72,13 @@ class LoadRun:
     """One load of every pending staging row, in three ordered steps.
 
     1. :meth:`write_summary` writes the upserted summary as a new snapshot.
-    2. :meth:`write_country_rows` writes the routed rows per (table, batch),
-       replacing what an interrupted earlier attempt may have written.
-    3. :meth:`mark_processed` appends one ledger file naming the loaded batches
-       and the snapshot; only then do the rows count as processed.
+    2. :meth:`write_country_rows` writes the routed rows per (table, batch)
+       as a new attempt, invisible until step 3.
+    3. :meth:`mark_processed` appends one ledger file naming the loaded batches,
+       the snapshot and the attempt; only then do the rows count as processed.
 
-    A stop before step 3 leaves every row pending, and rerunning rewrites the
-    same partitions and snapshot content, so no row is ever routed twice.
+    A stop before step 3 leaves every row pending and its writes unnamed;
+    rerunning writes a new attempt, so no row is ever routed twice.
     """
 
     def __init__(self, store: FeedStore, as_of=DEFAULT_AS_OF, policy: str = "overwrite", per_batch_runs: bool = False):
@@ -91,6 +92,7 @@ class LoadRun:
         fed = sorted({r.batch_id for r in kinds if r.fed})
         self.run_key = run_key_for(fed) if per_batch_runs else None
         self.snapshot: str | None = None
+        self.attempt = store.new_attempt()
 
     def merged_summary(self) -> DataFrame:
         order = [F.col("last_consulted_date"), F.col("id")]
@@ -108,12 +110,14 @@ class LoadRun:
 
     def write_country_rows(self) -> None:
         if self.batch_ids:
-            self.store.write_country_rows(self.routed())
+            self.store.write_country_rows(self.routed(), self.attempt)
 
     def mark_processed(self) -> None:
         if self.snapshot is None:
             raise RuntimeError("the summary snapshot must be written before rows are marked processed")
-        self.store.record(LOADED, [(b, None) for b in self.batch_ids], snapshot=self.snapshot, as_of=self.as_of)
+        self.store.record(
+            LOADED, [(b, None) for b in self.batch_ids], snapshot=self.snapshot, as_of=self.as_of, attempt=self.attempt
+        )
 
     def run(self) -> None:
         if not self.batch_ids:
@@ -198,3 +202,33 @@ def batch_counts(store: FeedStore, files: DataFrame) -> DataFrame:
         .na.fill({"staged_rows": 0, "routed_rows": 0})
         .select("batch_id", "staged_rows", "routed_rows")
     )
+
+
+def ledger_report(store: FeedStore) -> DataFrame:
+    """Per batch the store knows of: rows staged, whether it loaded, and in which load.
+
+    ``staged_rows`` is NULL for batches staged before this store existed;
+    ``snapshot`` names the summary snapshot the batch's load wrote.
+    """
+    ledger = store.ledger()
+    staged = ledger.where(F.col("kind") == STAGED).groupBy("batch_id").agg(F.max("rows").alias("staged_rows"))
+    loaded = (
+        ledger.where(F.col("kind") == LOADED)
+        .groupBy("batch_id")
+        .agg(
+            F.max_by("snapshot", "seq").alias("snapshot"),
+            F.max_by("as_of", "seq").alias("as_of"),
+            F.count(F.lit(1)).alias("loads"),
+        )
+    )
+    return (
+        staged.join(loaded, "batch_id", "full")
+        .select(
+            "batch_id",
+            "staged_rows",
+            F.col("snapshot").isNotNull().alias("loaded"),
+            F.coalesce(F.col("loads"), F.lit(0)).alias("loads"),
+            "as_of",
+            "snapshot",
+        )
+    )

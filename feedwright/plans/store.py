@@ -2,17 +2,20 @@
 
 Layout under one root folder (any Hadoop file system):
 
-``staging/batch_id=N/``                   staged records of batch N
-``country_rows/country_table=T/batch_id=N/`` routed records; one folder per country table
-``current_country/v=<id>/``               immutable snapshots of the summary table
-``ledger/``                               one small Parquet file per finished step
-
-The store may sit on top of base tables kept elsewhere (the staging table and
-summary as earlier runs left them); they are read, never written. Parquet has
-no in-place update, so the "processed" flag is derived: a row is processed when
-its base flag says so or its batch has a ``loaded`` ledger entry. The summary
-table is replaced by writing a new snapshot and then naming it in the ledger,
-so a reader never sees a half-written table.
+``staging/batch_id=N/attempt=A/``                         staged records of batch N
+``country_rows/country_table=T/batch_id=N/attempt=A/``    routed records; one folder per country table
+``current_country/v=<id>/``                               immutable snapshots of the summary table
+``ledger/``                                               one small Parquet file per finished step
+
+Nothing is ever deleted or overwritten. Every write goes to a fresh attempt
+folder and becomes visible only once a ledger entry names that attempt, so an
+interrupted write is ignored and a rerun adds a new attempt instead of
+duplicating rows. The store may sit on top of base tables kept elsewhere (the
+staging table and summary as earlier runs left them); they are read, never
+written. Parquet has no in-place update, so the "processed" flag is derived: a
+row is processed when its base flag says so or its batch has a ``loaded``
+ledger entry. The summary table is replaced by writing a new snapshot and then
+naming it in the ledger, so a reader never sees a half-written table.
 """
 
 from __future__ import annotations
@@ -76,9 +79,12 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField("rows", T.LongType()),
         T.StructField("snapshot", T.StringType()),
         T.StructField("as_of", T.DateType()),
+        T.StructField("attempt", T.StringType()),
     ]
 )
 
+ATTEMPT = T.StructField("attempt", T.StringType())
+
 STAGED = "staged"
 LOADED = "loaded"
 
@@ -146,22 +152,43 @@ class FeedStore:
         rows = self.ledger().where(F.col("kind") == kind).select("batch_id").distinct().collect()
         return {r.batch_id for r in rows}
 
-    def record(self, kind: str, entries: list[tuple[int, int | None]], snapshot=None, as_of=None) -> None:
+    def record(
+        self, kind: str, entries: list[tuple[int, int | None]], snapshot=None, as_of=None, attempt: str | None = None
+    ) -> None:
         """Append one ledger file holding all entries of one finished step."""
         if not entries:
             return
         seq = time.time_ns()
         if isinstance(as_of, str):
             as_of = _dt.date.fromisoformat(as_of)
-        rows = [(seq, kind, int(b), None if n is None else int(n), snapshot, as_of) for b, n in entries]
+        rows = [(seq, kind, int(b), None if n is None else int(n), snapshot, as_of, attempt) for b, n in entries]
         self.spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.ledger_dir)
 
+    @staticmethod
+    def new_attempt() -> str:
+        """A fresh attempt name; names sort in creation order."""
+        return f"t{time.time_ns():020d}{uuid.uuid4().hex[:6]}"
+
+    def committed(self, kind: str) -> list[str]:
+        """Attempts named by ledger entries of this kind (small: one per step)."""
+        rows = (
+            self.ledger().where((F.col("kind") == kind) & F.col("attempt").isNotNull()).select("attempt").distinct()
+        ).collect()
+        return sorted(r.attempt for r in rows)
+
     # -- reads ---------------------------------------------------------------
+    def _committed_rows(self, path: str, schema: T.StructType, kind: str) -> DataFrame:
+        attempts = self.committed(kind)
+        if not attempts or not exists(self.spark, path):
+            return self._empty(schema)
+        full = T.StructType(list(schema.fields) + [ATTEMPT])
+        # The attempt is a partition column: the filter prunes folders, not rows.
+        rows = self.spark.read.schema(full).parquet(path).where(F.col("attempt").isin(attempts))
+        return rows.select(*schema.names)
+
     def staged(self) -> DataFrame:
-        """Rows this store staged (not the base table)."""
-        if not exists(self.spark, self.staging_dir):
-            return self._empty(STAGING_SCHEMA)
-        return self.spark.read.schema(STAGING_SCHEMA).parquet(self.staging_dir).select(*STAGING_SCHEMA.names)
+        """Rows this store staged (not the base table), from committed attempts only."""
+        return self._committed_rows(self.staging_dir, STAGING_SCHEMA, STAGED)
 
     def staging(self) -> DataFrame:
         """The whole staging table, base rows first, with the derived processed flag."""
@@ -215,40 +242,38 @@ class FeedStore:
         return self._empty(CURRENT_SCHEMA)
 
     def country_rows(self) -> DataFrame:
-        if not exists(self.spark, self.country_dir):
-            return self._empty(COUNTRY_ROW_SCHEMA)
-        return self.spark.read.schema(COUNTRY_ROW_SCHEMA).parquet(self.country_dir).select(
-            *COUNTRY_ROW_SCHEMA.names
-        )
+        """All country tables' rows from committed loads."""
+        return self._committed_rows(self.country_dir, COUNTRY_ROW_SCHEMA, LOADED)
 
     def country_table(self, table: str) -> DataFrame:
         """One country table read on its own from its folder."""
         schema = T.StructType([f for f in COUNTRY_ROW_SCHEMA.fields if f.name != "country_table"])
-        return self.spark.read.schema(schema).parquet(self.country_table_dir(table))
+        return self._committed_rows(self.country_table_dir(table), schema, LOADED)
 
     # -- writes --------------------------------------------------------------
-    def write_staged(self, rows: DataFrame) -> None:
-        """Write staged batches; rewriting a batch replaces it (dynamic partition overwrite)."""
+    def write_staged(self, rows: DataFrame, attempt: str) -> None:
+        """Write staged batches as a new attempt; visible once a ``staged`` entry names it."""
         (
             rows.select(*STAGING_SCHEMA.names)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
+            .withColumn("attempt", F.lit(attempt))
+            .write.mode("append")
+            .partitionBy("batch_id", "attempt")
             .parquet(self.staging_dir)
         )
 
-    def write_country_rows(self, rows: DataFrame) -> None:
-        """Write routed rows per (table, batch); a rerun replaces, never adds.
+    def write_country_rows(self, rows: DataFrame, attempt: str) -> None:
+        """Write routed rows per (table, batch) as a new attempt; a rerun never adds rows.
 
-        The rebalance hint lets adaptive execution split a large country into
+        Rows become visible once a ``loaded`` entry names the attempt. The
+        rebalance hint lets adaptive execution split a large country into
         several writer tasks instead of one task per table.
         """
         (
             rows.select(*COUNTRY_ROW_SCHEMA.names)
+            .withColumn("attempt", F.lit(attempt))
             .hint("rebalance", "country_table", "batch_id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("country_table", "batch_id")
+            .write.mode("append")
+            .partitionBy("country_table", "batch_id", "attempt")
             .parquet(self.country_dir)
         )
 

@@ -93,7 +93,6 @@ def default_session(app: str = "feedwright", master: str | None = None) -> Spark
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.ui.enabled", "false")
     )
     if master or not os.environ.get("SPARK_MASTER"):

@@ -123,16 +123,21 @@ def read_feed_files(spark: SparkSession, paths, null_words=NULL_WORDS) -> DataFr
     return text_cells(records, null_words)
 
 
-def write_clean_feed(clean: DataFrame, out_dir: str, readable_files: DataFrame | None = None) -> None:
+def write_clean_feed(clean: DataFrame, out_dir: str, readable_files: DataFrame | None = None) -> str:
     """Write each feed file's clean rows as one pipe-delimited file with a header.
 
-    Output goes to ``out_dir/file_id=<id>/``, one part file per feed file,
-    rows in line order, dates as ``yyyy-MM-dd``, NULL as an empty cell and
-    cells with a pipe or a quote quoted. All rows of a file pass through one
-    writer task, since the file is the unit of output. ``readable_files``
-    (a ``file_id`` column) adds header-only files for files without clean rows.
-    Existing output under ``out_dir`` is overwritten.
+    Output goes to a new version folder ``out_dir/v=<version>/file_id=<id>/``,
+    one part file per feed file, rows in line order, dates as ``yyyy-MM-dd``,
+    NULL as an empty cell and cells with a pipe or a quote quoted. All rows of
+    a file pass through one writer task, since the file is the unit of output.
+    ``readable_files`` (a ``file_id`` column) adds header-only files for files
+    without clean rows. The newest complete version supersedes earlier ones
+    (see :func:`latest_version`); nothing earlier is deleted. Returns the
+    version folder.
     """
+    import time
+
+    out_dir = f"{out_dir.rstrip('/')}/v={time.time_ns():020d}"
     header = list(REQUIRED_HEADER)
     body = clean.select(
         "file_id", "line_no", *[F.col(c).alias(h) for c, h in zip(BUSINESS_COLUMNS, header)]
@@ -141,8 +146,7 @@ def write_clean_feed(clean: DataFrame, out_dir: str, readable_files: DataFrame |
         body.repartition("file_id")
         .sortWithinPartitions("file_id", "line_no")
         .drop("line_no")
-        .write.mode("overwrite")
-        .partitionBy("file_id")
+        .write.partitionBy("file_id")
         .option("sep", "|")
         .option("header", True)
         .option("quote", '"')
@@ -158,14 +162,27 @@ def write_clean_feed(clean: DataFrame, out_dir: str, readable_files: DataFrame |
         for row in empty.collect():
             spark.createDataFrame([], T.StructType([T.StructField(h, T.StringType()) for h in header])).coalesce(
                 1
-            ).write.mode("overwrite").option("sep", "|").option("header", True).csv(f"{out_dir}/file_id={row.file_id}")
+            ).write.option("sep", "|").option("header", True).csv(f"{out_dir}/file_id={row.file_id}")
+    return out_dir
+
+
+def latest_version(spark: SparkSession, out_dir: str) -> str:
+    """The newest version folder under ``out_dir`` whose main write completed."""
+    from feedwright.session import exists, join_path, list_dir
+
+    done = [v for v in list_dir(spark, out_dir) if v.startswith("v=") and exists(spark, join_path(out_dir, v, "_SUCCESS"))]
+    if not done:
+        raise FileNotFoundError(f"no complete clean-feed output under {out_dir}")
+    return join_path(out_dir, max(done))
 
 
 def read_clean_feed(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Read files written by :func:`write_clean_feed`: every cell as text, empty cells NULL.
+    """Read the newest version written by :func:`write_clean_feed` under ``out_dir``.
 
-    ``row_no`` is the 1-based position of the row in its file (header excluded).
+    Every cell is text, empty cells NULL; ``row_no`` is the 1-based position of
+    the row in its file (header excluded).
     """
+    out_dir = latest_version(spark, out_dir)
     schema = T.StructType([T.StructField(h, T.StringType()) for h in REQUIRED_HEADER])
     rows = with_positions(_csv(spark, f"{out_dir}/file_id=*", True, schema), "row_no")
     return rows.select(

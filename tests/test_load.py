@@ -127,3 +127,10 @@ def test_empty_feed_still_loads_pending_rows(spark, tmp_path):
     files, lines = feed_tables(spark)
     load.run_feed(store, files.limit(0), lines.limit(0), AS_OF)
     assert current_of(store)["Y1"] == ("CAN", d("2025-01-01"))
+
+
+def test_ledger_report(loaded):
+    from feedwright.plans.load import ledger_report
+
+    got = {r.batch_id: (r.staged_rows, r.loaded, r.loads) for r in ledger_report(loaded).collect()}
+    assert got == {2: (None, True, 1), 10: (3, True, 1), 11: (0, False, 0), 12: (2, True, 1)}

@@ -67,5 +67,8 @@ def test_clean_files_round_trip(spark, tmp_path):
     assert back[(1, 1)].customer_name == "A|B" and back[(1, 1)].vaccination_id == ' "q" '
     assert back[(1, 2)].customer_name == "  padded  " and back[(1, 2)].last_consulted_date == "2024-02-29"
     assert back[(2, 1)].customer_name == "Ünïcode" and back[(2, 1)].dob == "1999-09-09"
-    header_only = spark.read.text(f"{out}/file_id=3").collect()
+    header_only = spark.read.text(f"{text_feed.latest_version(spark, out)}/file_id=3").collect()
     assert [r.value for r in header_only][0].startswith("Customer_Name|Customer_Id")
+    # A second write adds a newer version; readers see only that one.
+    text_feed.write_clean_feed(clean.where("file_id = 2"), out)
+    assert {(r.file_id, r.row_no) for r in text_feed.read_clean_feed(spark, out).collect()} == {(2, 1)}
