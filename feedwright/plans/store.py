@@ -103,6 +103,7 @@ class FeedStore:
         self.root = root.rstrip("/")
         self.base_staging = base_staging
         self.base_current = base_current
+        self._entries: list | None = None
 
     # -- paths -------------------------------------------------------------
     @property
@@ -147,10 +148,19 @@ class FeedStore:
             return self._empty(LEDGER_SCHEMA)
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_dir)
 
+    def entries(self) -> list:
+        """The ledger's rows, read once and refreshed after each append by this store.
+
+        The ledger holds one row per batch and step, so it is small enough to
+        keep on the driver; a store assumes it is the ledger's only writer.
+        """
+        if self._entries is None:
+            self._entries = self.ledger().collect()
+        return self._entries
+
     def batches(self, kind: str) -> set[int]:
-        """Batch ids with a ledger entry of this kind (small: one per batch)."""
-        rows = self.ledger().where(F.col("kind") == kind).select("batch_id").distinct().collect()
-        return {r.batch_id for r in rows}
+        """Batch ids with a ledger entry of this kind."""
+        return {r.batch_id for r in self.entries() if r.kind == kind}
 
     def record(
         self, kind: str, entries: list[tuple[int, int | None]], snapshot=None, as_of=None, attempt: str | None = None
@@ -163,6 +173,7 @@ class FeedStore:
             as_of = _dt.date.fromisoformat(as_of)
         rows = [(seq, kind, int(b), None if n is None else int(n), snapshot, as_of, attempt) for b, n in entries]
         self.spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.ledger_dir)
+        self._entries = None
 
     @staticmethod
     def new_attempt() -> str:
@@ -171,10 +182,7 @@ class FeedStore:
 
     def committed(self, kind: str) -> list[str]:
         """Attempts named by ledger entries of this kind (small: one per step)."""
-        rows = (
-            self.ledger().where((F.col("kind") == kind) & F.col("attempt").isNotNull()).select("attempt").distinct()
-        ).collect()
-        return sorted(r.attempt for r in rows)
+        return sorted({r.attempt for r in self.entries() if r.kind == kind and r.attempt is not None})
 
     # -- reads ---------------------------------------------------------------
     def _committed_rows(self, path: str, schema: T.StructType, kind: str) -> DataFrame:
@@ -222,15 +230,8 @@ class FeedStore:
 
     def snapshot_name(self) -> str | None:
         """Snapshot named by the latest ``loaded`` ledger entry."""
-        rows = (
-            self.ledger()
-            .where((F.col("kind") == LOADED) & F.col("snapshot").isNotNull())
-            .orderBy(F.col("seq").desc())
-            .select("snapshot")
-            .limit(1)
-            .collect()
-        )
-        return rows[0].snapshot if rows else None
+        named = [r for r in self.entries() if r.kind == LOADED and r.snapshot is not None]
+        return max(named, key=lambda r: r.seq).snapshot if named else None
 
     def current(self) -> DataFrame:
         """The summary table as the last finished load left it."""
