@@ -26,9 +26,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFra
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Texts without the passages that occur elsewhere, and without characters cut in half."""
-    text = F.when(F.size("removed") == 0, F.col("text")).otherwise(
-        F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    )
+    whole = F.make_valid_utf8(F.col("kept").cast("string"))
+    text = F.when(F.size("removed") == 0, whole).otherwise(F.replace(whole, F.lit("\ufffd"), F.lit("")))
     cut = repeats.remove_repeats(docs).withColumn("text", text)
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 

@@ -84,11 +84,11 @@ def token_length_histogram(spark: SparkSession, base: str, rank_file: str | None
 def remove_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """What is left of every text once passages that occur elsewhere are cut, as counts and a digest."""
     cut = repeats.remove_repeats(documents(spark, base).select("doc_id", "text"))
-    n_bytes = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
     return cut.select(
         "doc_id",
-        n_bytes.alias("n_bytes"),
-        (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        (F.octet_length("kept") + n_removed).alias("n_bytes"),
+        n_removed.alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -29,7 +29,10 @@ CAPACITY = 2048
 RANK_BLOCK = 100_000
 
 #: Words whose ids a task keeps at most; when there are more it starts afresh.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 300_000
+
+#: Texts whose pieces are held at a time.
+_TEXTS = 500
 
 
 #: Letters below this one are composed already and change case one by one.
@@ -57,7 +60,7 @@ class WordTokenizer:
         self._words: dict[str, bytes] = {"": b""}
         self._stems: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         for text in texts:
             words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
@@ -116,22 +119,27 @@ def token_pieces(
         definition = documents.sparkSession.sparkContext.broadcast(f.read())
     end, step = np.array([end_id], "<u4").tobytes(), 4 * capacity
 
-    @F.arrow_udf("array<binary>")
-    def pieces(texts: pa.Array) -> pa.Array:
-        closed = (ids + end for ids in _loaded(definition.value).encode([t or "" for t in texts.to_pylist()]))
-        return pa.array([[ids[i : i + step] for i in range(0, len(ids), step)] for ids in closed], pa.list_(pa.binary()))
-
-    return (
-        documents.select(F.col(doc_id).alias("doc_id"), pieces(F.col(text)).alias("pieces"))
-        .select("doc_id", F.posexplode("pieces").alias("piece", "ids"))
-        .select(
-            "doc_id",
-            "piece",
-            (F.col("piece").cast("long") * capacity).alias("start"),
-            F.expr("octet_length(ids) div 4").cast("long").alias("length"),
-            "ids",
-        )
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), _TEXTS):
+                part = batch.slice(at, _TEXTS)
+                rows, numbers, cut = [], [], []
+                for row, ids in enumerate(_loaded(definition.value).encode(t or "" for t in part["text"].to_pylist())):
+                    ids += end
+                    cut += [ids[i : i + step] for i in range(0, len(ids), step)]
+                    numbers += range(len(cut) - len(rows))
+                    rows += [row] * (len(cut) - len(rows))
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"].take(pa.array(rows)), pa.array(numbers, pa.int32()), pa.array(cut, pa.binary())],
+                    ["doc_id", "piece", "ids"],
+                )
+
+    kind = dict(documents.dtypes)[doc_id]
+    cut = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInArrow(
+        pieces, f"doc_id {kind}, piece int, ids binary"
     )
+    start, length = F.col("piece").cast("long") * capacity, F.expr("octet_length(ids) div 4").cast("long")
+    return cut.select("doc_id", "piece", start.alias("start"), length.alias("length"), "ids")
 
 
 def fullest(counts: dict[int, int], room: int) -> dict[int, int]:

@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,7 +53,8 @@ class _Text:
     """Hashes of any substrings of one text, and its stretches between landmarks."""
 
     def __init__(self, data: bytes, length: int):
-        values = _BYTES[np.frombuffer(data, np.uint8)]
+        self._data = np.frombuffer(data, np.uint8)
+        values = _BYTES[self._data]
         self.size, self.length = len(values), length
         self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * _power(_BASE, self.size), dtype=np.uint64)])
         self._shift = _power(_INVERSE, self.size + 1)
@@ -66,23 +68,16 @@ class _Text:
         """``first`` to ``last``: starts of strings that share their first landmark; ``alone``: starts without one."""
         landmarks = np.empty(0, np.int64)
         if self.size >= GRAM + 2 * REACH:
-            at = np.arange(self.size - GRAM + 1)
-            grams = self.ranks(at, at + GRAM)
-            around = np.lib.stride_tricks.sliding_window_view(grams, REACH)
+            grams = _gram_ranks(self._data)
             lowest = _sliding_min(grams, REACH)
-            p = np.arange(REACH, len(grams) - REACH)
-            landmarks = p[(grams[p] < lowest[p - REACH]) & (grams[p] <= lowest[p + 1])]
-            del around
-        before = np.concatenate([[-1], landmarks[:-1] - REACH]) if len(landmarks) else landmarks
-        furthest = self.length - REACH - GRAM
-        first = np.maximum(before + 1, landmarks - furthest)
-        first, last = np.maximum(first, 0), np.minimum(landmarks - REACH, self.n_starts - 1)
+            inner = grams[REACH:-REACH]
+            landmarks = REACH + np.flatnonzero((inner < lowest[: len(inner)]) & (inner <= lowest[REACH + 1 :]))
+        after_last = np.concatenate([[0], landmarks[:-1] - REACH + 1]) if len(landmarks) else landmarks
+        first = np.maximum(after_last, landmarks - (self.length - REACH - GRAM))
+        last = np.minimum(landmarks - REACH, self.n_starts - 1)
         some = first <= last
         self.first, self.last, self._landmarks = first[some], last[some], landmarks[some]
-        covered = np.zeros(self.n_starts + 1, np.int32)
-        np.add.at(covered, self.first, 1)
-        np.add.at(covered, self.last + 1, -1)
-        self.alone = np.nonzero(np.cumsum(covered[: self.n_starts]) == 0)[0]
+        self.alone = _within(np.concatenate([[0], self.last + 1]), np.concatenate([self.first - 1, [self.n_starts - 1]]))
 
     def surroundings(self) -> np.ndarray:
         return self.ranks(self._landmarks - REACH, self._landmarks + REACH + GRAM)
@@ -95,25 +90,46 @@ class _Text:
         return self.ranks(starts, starts + self.length)
 
 
+def _gram_ranks(data: np.ndarray) -> np.ndarray:
+    """Hash of the ``GRAM`` bytes from each position, doubled from pairs at distance 1, 2, 4 and so on."""
+    ranks, width = data.astype(np.uint32) * np.uint32(0x9E3779B1), 1
+    while width < GRAM:
+        ranks = (ranks[:-width] ^ ranks[:-width] >> np.uint32(15)) * np.uint32(0x85EBCA77) + ranks[width:]
+        width *= 2
+    return (ranks ^ ranks >> np.uint32(13)) * np.uint32(0xC2B2AE3D)
+
+
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
-    """Minimum of each ``width`` neighbours, from running minima within blocks."""
-    n = len(values) - width + 1
-    padded = np.concatenate([values, np.full(-len(values) % width, np.iinfo(values.dtype).max, values.dtype)]).reshape(-1, width)
-    ahead = np.minimum.accumulate(padded, 1).ravel()
-    back = np.minimum.accumulate(padded[:, ::-1], 1)[:, ::-1].ravel()
-    return np.minimum(back[:n], ahead[width - 1 : width - 1 + n])
+    """Minimum of each ``width`` neighbours, doubled from the minima of half as many."""
+    have = 1
+    while 2 * have <= width:
+        values = np.minimum(values[:-have], values[have:])
+        have *= 2
+    return np.minimum(values[: len(values) - (width - have)], values[width - have :])
 
 
 def _signed(ranks: np.ndarray) -> np.ndarray:
     return ranks.view(np.int64)
 
 
-def _within(starts: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    return np.concatenate([starts, *(np.arange(a, b + 1) for a, b in zip(first, last))]).astype(np.int64)
+def _within(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """All positions from each ``first`` to its ``last``, both included."""
+    sizes = np.maximum(last - first + 1, 0)
+    before = np.cumsum(sizes) - sizes
+    return np.repeat(first - before, sizes) + np.arange(sizes.sum())
+
+
+def _pack(texts: pa.Array) -> pa.Array:
+    compressor = zstandard.ZstdCompressor(level=1)
+    return pa.array([compressor.compress(t) for t in texts.to_pylist()], pa.binary())
+
+
+def _unpack(texts: pa.Array) -> Iterator[bytes]:
+    return map(zstandard.ZstdDecompressor().decompress, texts.to_pylist())
 
 
 def remove_repeats(documents: DataFrame, text: str = "text", length: int = LENGTH) -> DataFrame:
-    """``documents`` with ``kept`` (remaining bytes) and ``removed`` (spans of byte offsets, end excluded).
+    """``documents`` with ``kept`` (remaining bytes) and ``removed`` (spans of byte offsets, end excluded) in place of ``text``.
 
     Strings are judged on the input: all copies of a passage go, and overlaps
     count. Matches never cross documents. A NULL text counts as empty; a text
@@ -123,8 +139,12 @@ def remove_repeats(documents: DataFrame, text: str = "text", length: int = LENGT
         raise ValueError(f"length must be at least {4 * REACH}")
     checkpoint_dir(documents.sparkSession)
     # Equal rows share a key; what is looked up by it fits any of them.
-    keyed = documents.select(F.struct("*").alias("row"), F.encode(F.coalesce(text, F.lit("")), "UTF-8").alias("bytes"))
-    keyed = keyed.withColumn("key", F.xxhash64(*(F.col("row")[c] for c in documents.columns if dict(documents.dtypes)[c] in ("bigint", "int", "string"))))
+    scalars = [F.col(c) for c, kind in documents.dtypes if kind in ("bigint", "int", "string")]
+    whole_text = F.encode(F.coalesce(text, F.lit("")), "UTF-8")
+    keyed = documents.select(F.xxhash64(*scalars).alias("key"), whole_text.alias("bytes"))
+    pack = F.arrow_udf(_pack, "binary")
+    others = [F.col(c) for c in documents.columns if c not in (text, "kept", "removed")]
+    packed = documents.select(F.xxhash64(*scalars).alias("key"), F.struct(*others).alias("row"), pack(whole_text).alias("packed"))
 
     def landmarks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,38 +168,36 @@ def remove_repeats(documents: DataFrame, text: str = "text", length: int = LENGT
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, data, asked in zip(*(batch[c].to_pylist() for c in ("key", "bytes", "asked"))):
-                if len(data) < length:
-                    continue
+            for key, data, asked in zip(batch["key"].to_pylist(), _unpack(batch["packed"]), batch["asked"].to_pylist()):
                 t, times = _Text(data, length), {a["stretch"]: a["times"] for a in asked or ()}
-                weights = np.array([times.get(s, 0) for s in _signed(t.stretches()).tolist()], np.int32)
-                for weight in (1, 2):
-                    at = _within(t.alone if weight == 1 else t.alone[:0], t.first[weights == weight], t.last[weights == weight])
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(at), key)), pa.array(_signed(t.strings(at))), pa.array(np.full(len(at), weight, np.int32))],
-                        ["key", "string", "times"],
-                    )
-
-    single = keyed.select("key", "bytes").join(asked, "key", "left").mapInArrow(strings, "key long, string long, times int").checkpoint()
+                weights = np.array([times.get(s, 0) for s in _signed(t.stretches()).tolist()], np.int64)
+                once, more = (t.strings(_within(t.first[weights == w], t.last[weights == w])) for w in (1, 2))
+                found, n = np.unique(np.concatenate([once, more, more, t.strings(t.alone)]), return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(found), key)), pa.array(_signed(found)), pa.array(np.minimum(n, 2).astype(np.int32))],
+                    ["key", "string", "times"],
+                )
+
+    single = packed.select("key", "packed").join(asked, "key", "left").mapInArrow(strings, "key long, string long, times int").checkpoint()
     repeated = single.groupBy("string").agg(F.sum("times").alias("n")).where("n > 1").select("string")
-    hits = single.where("times = 1").join(repeated, "string").groupBy("key").agg(F.collect_set("string").alias("strings"))
+    hits = single.join(repeated, "string").groupBy("key").agg(F.collect_set("string").alias("strings"))
     whole = open_ones.join(stretches.where("times > 1").select("near", "stretch"), ["near", "stretch"]).groupBy("key").agg(
         F.collect_set("stretch").alias("stretches")
     )
 
-    def cut(data: pa.Array, stretches: pa.Array, strings: pa.Array) -> pa.Array:
+    def cut(packed: pa.Array, stretches: pa.Array, strings: pa.Array) -> pa.Array:
         out = []
-        for text_bytes, known, single in zip(data.to_pylist(), stretches.to_pylist(), strings.to_pylist()):
-            spans = _spans(text_bytes, length, known or [], single or []) if known or single else []
-            ends = [0, *(x for span in spans for x in span), len(text_bytes)]
-            kept = b"".join(text_bytes[a:b] for a, b in zip(ends[::2], ends[1::2]))
+        for data, known, single in zip(_unpack(packed), stretches.to_pylist(), strings.to_pylist()):
+            spans = _spans(data, length, known or [], single or []) if known or single else []
+            ends = [0, *(x for span in spans for x in span), len(data)]
+            kept = b"".join(data[a:b] for a, b in zip(ends[::2], ends[1::2]))
             out.append({"kept": kept, "removed": [{"start": a, "end": b} for a, b in spans]})
         return pa.array(out, pa.struct({"kept": pa.binary(), "removed": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))}))
 
     result = F.arrow_udf(cut, "struct<kept:binary,removed:array<struct<start:bigint,end:bigint>>>")
     known = whole.join(hits, "key", "full")
-    joined = keyed.join(known, "key", "left").withColumn("result", result("bytes", "stretches", "strings"))
-    return joined.select(*(F.col("row")[c].alias(c) for c in documents.columns if c not in ("kept", "removed")), "result.kept", "result.removed")
+    joined = packed.join(known, "key", "left").withColumn("result", result("packed", "stretches", "strings"))
+    return joined.select(*(F.col("row")[c].alias(c) for c in documents.columns if c not in (text, "kept", "removed")), "result.kept", "result.removed")
 
 
 def _spans(data: bytes, length: int, stretches: list[int], strings: list[int]) -> list[tuple[int, int]]:
@@ -187,7 +205,7 @@ def _spans(data: bytes, length: int, stretches: list[int], strings: list[int]) -
     t = _Text(data, length)
     own = _signed(t.stretches())
     whole = np.isin(own, np.array(stretches, np.int64))
-    starts = _within(t.alone, t.first[~whole], t.last[~whole]) if strings else t.alone[:0]
+    starts = np.concatenate([t.alone, _within(t.first[~whole], t.last[~whole])]) if strings else t.alone[:0]
     starts = starts[np.isin(_signed(t.strings(starts)), np.array(strings, np.int64))]
     change = np.zeros(t.size + 1, np.int64)
     np.add.at(change, np.concatenate([t.first[whole], starts]), 1)
