@@ -25,7 +25,7 @@ def parse_yyyymmdd(c: str | Column) -> Column:
     d = F.substring(c, 7, 2).try_cast("int")
     leap = ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
     month_days = F.when(m == 2, F.when(leap, 29).otherwise(28)).when(m.isin(4, 6, 9, 11), 30).otherwise(31)
-    valid = c.rlike(r"^[0-9]{8}$") & (y >= 1) & (m >= 1) & (m <= 12) & (d >= 1) & (d <= month_days)
+    valid = c.rlike(r"^[0-9]{8}\z") & (y >= 1) & (m >= 1) & (m <= 12) & (d >= 1) & (d <= month_days)
     return F.when(valid, F.make_date(y, m, d))
 
 

@@ -95,7 +95,7 @@ hs AS (
 ),
 h1 AS (SELECT *, CASE WHEN hc[1] = '' THEN hc[2:] ELSE hc END AS c1 FROM hs),
 h2 AS (SELECT *, CASE WHEN c1[1] = 'H' THEN c1[2:] ELSE c1 END AS c2 FROM h1),
-lc AS (SELECT file_id, max({_CELL_COUNT}) AS max_cells FROM feed_lines GROUP BY file_id),
+lc AS (SELECT file_id, max(CASE WHEN extra IS NOT NULL THEN 1000000 ELSE {_CELL_COUNT} END) AS max_cells FROM feed_lines GROUP BY file_id),
 st AS (
   SELECT h2.file_id, h2.batch_id, h2.file_path, h2.received_at, h2.header_line,
          coalesce(h2.c2 = {_HEADER_LIST}, false) AS header_ok,

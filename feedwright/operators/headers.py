@@ -54,6 +54,10 @@ def header_ok(header_line: Column, required=REQUIRED_HEADER) -> Column:
     return F.coalesce(header_cells(header_line) == expected, F.lit(False))
 
 
+#: More cells than any header names.
+_ANY_WIDTH = 1_000_000
+
+
 def expected_cells(header_line: Column) -> Column:
     """Number of ``|``-separated parts of the header line."""
     return F.size(_split_pipes(header_line))
@@ -66,6 +70,11 @@ def line_cell_count() -> Column:
     return (named + extra).cast("int")
 
 
+def line_width() -> Column:
+    """Cells for judging readability: a line with cells beyond the last column is too wide, whatever else it lacks."""
+    return F.when(F.col("extra").isNotNull(), F.lit(_ANY_WIDTH)).otherwise(line_cell_count())
+
+
 def validate_feed_headers(files: DataFrame) -> DataFrame:
     """One verdict per delivered file: envelope present, header exactly as required."""
     return files.select(
@@ -104,7 +113,7 @@ def file_status(files: DataFrame, lines: DataFrame | None = None, widest: DataFr
     ``widest`` (file_id, max_cells) may pass it precomputed instead of ``lines``.
     """
     if widest is None:
-        widest = lines.groupBy("file_id").agg(F.max(line_cell_count()).alias("max_cells"))
+        widest = lines.groupBy("file_id").agg(F.max(line_width()).alias("max_cells"))
     return (
         files.select(
             "file_id",

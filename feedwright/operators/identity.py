@@ -1,9 +1,8 @@
 """Identity resolution: connected components of customer ids.
 
 Ids are linked through shared keys (a canonical id, or a name and birth date).
-Components are found by min-label propagation over the id-key bipartite graph,
-each round two partial aggregations; the lineage is cut with reliable
-checkpoints so a long chain of rounds survives executor loss.
+Each id is tied to the smallest id of every key it has, and the components of
+that graph are the persons.
 """
 
 from __future__ import annotations
@@ -11,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedwright.operators.components import connected_components
+
 
 def canonical_id(c: F.Column) -> F.Column:
     """Surrounding spaces removed, then leading zeros removed."""
@@ -32,39 +33,12 @@ def identity_keys(staging: DataFrame) -> DataFrame:
     return by_id.unionByName(by_person).distinct()
 
 
-def connected_components(edges: DataFrame, node: str = "customer_id", key: str = "key", max_rounds: int = 100) -> DataFrame:
-    """Smallest node of each node's component, over a node-key bipartite edge list.
-
-    Each round: every key takes the smallest label among its nodes, then every
-    node takes the smallest label among its keys. Labels only decrease, and the
-    loop stops when a round changes none (checked with one count per round).
-    """
-    from feedwright.session import checkpoint_dir
-
-    checkpoint_dir(edges.sparkSession)
-    labels = edges.select(node).distinct().withColumn("label", F.col(node))
-    for _ in range(max_rounds):
-        key_label = edges.join(labels, node).groupBy(key).agg(F.min("label").alias("k_label"))
-        updated = (
-            edges.join(key_label, key)
-            .groupBy(node)
-            .agg(F.min("k_label").alias("new_label"))
-            .join(labels, node)
-            .select(node, F.least("label", "new_label").alias("label"), (F.col("new_label") < F.col("label")).alias("_changed"))
-            .checkpoint()
-        )
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels
-
-
 def identity_resolution(staging: DataFrame) -> DataFrame:
     """One row per customer id: its cluster (smallest id in binary order) and the cluster size."""
-    labels = connected_components(identity_keys(staging))
+    keys = identity_keys(staging)
+    lowest = keys.groupBy("key").agg(F.min("customer_id").alias("lowest"))
+    labels = connected_components(keys.join(lowest, "key").select("customer_id", "lowest"), "customer_id", "lowest")
+    labels = labels.select(F.col("node").alias("customer_id"), F.col("component").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         "customer_id", F.col("label").alias("cluster_id"), "cluster_size"

@@ -133,14 +133,14 @@ def weekly_counts(country_rows: DataFrame) -> DataFrame:
     )
 
 
-def forecast_weekly(country_rows: DataFrame, horizon: int = 4, history_weeks: int = 26) -> DataFrame:
+def forecast_weekly(country_rows: DataFrame, horizon: int = 4) -> DataFrame:
     """Linear-trend forecast of the next ``horizon`` weeks per country table.
 
-    The fit uses the last ``history_weeks`` complete weeks before the newest
-    week in the data (that week may be partial). Slope and intercept come from
-    aggregate moments (covariance over variance), so the fit is one grouped
-    aggregation; weeks without consultations count as zero only inside the
-    fitted range of each table.
+    The fit uses each table's whole history up to the newest week in the data,
+    which may be partial and counts only for a table without an earlier one.
+    Slope and intercept come from aggregate moments (covariance over variance),
+    so the fit is one grouped aggregation; weeks without consultations count as
+    zero from a table's first week on. A single week gives a level forecast.
     """
     weekly = weekly_counts(country_rows)
     last_week = weekly.agg(F.max("week").alias("_last")).withColumn("_k", F.lit(1))
@@ -148,18 +148,18 @@ def forecast_weekly(country_rows: DataFrame, horizon: int = 4, history_weeks: in
         weekly.withColumn("_k", F.lit(1))
         .join(F.broadcast(last_week), "_k")
         .withColumn("t", (F.datediff("week", "_last") / 7).cast("int"))
-        .where((F.col("t") < 0) & (F.col("t") >= -history_weeks))
     )
     grid = (
-        framed.select("country_table", "_last")
-        .distinct()
-        .withColumn("t", F.explode(F.sequence(F.lit(-history_weeks), F.lit(-1))))
+        framed.groupBy("country_table", "_last")
+        .agg(F.min("t").alias("_first"))
+        .withColumn("t", F.explode(F.sequence("_first", F.greatest("_first", F.lit(-1)))))
+        .drop("_first")
     )
     filled = grid.join(framed.select("country_table", "t", "consultations"), ["country_table", "t"], "left").na.fill(
         {"consultations": 0}
     )
     fit = filled.groupBy("country_table", "_last").agg(
-        (F.covar_pop("t", "consultations") / F.var_pop("t")).alias("slope"),
+        F.coalesce(F.try_divide(F.covar_pop("t", "consultations"), F.var_pop("t")), F.lit(0.0)).alias("slope"),
         F.avg("t").alias("_mt"),
         F.avg("consultations").alias("_my"),
     )

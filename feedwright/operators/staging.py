@@ -150,10 +150,10 @@ def line_blocks(lines: DataFrame) -> DataFrame:
     """
     from feedwright.functions.countries import country_table
     from feedwright.operators.cleaning import reject_reason, text_cells
-    from feedwright.operators.headers import line_cell_count
+    from feedwright.operators.headers import line_width
 
     counted = lines.select(
-        "file_id", "line_no", line_cell_count().alias("_cells"), *BUSINESS_COLUMNS
+        "file_id", "line_no", line_width().alias("_cells"), *BUSINESS_COLUMNS
     )
     cells = text_cells(counted)
     clean = reject_reason(F.lit(True)).isNull()

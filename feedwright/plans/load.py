@@ -90,7 +90,9 @@ class LoadRun:
         kinds = self.pending.select("batch_id", F.col("file_id").isNotNull().alias("fed")).distinct().collect()
         self.batch_ids = sorted({r.batch_id for r in kinds})
         fed = sorted({r.batch_id for r in kinds if r.fed})
-        self.run_key = run_key_for(fed) if per_batch_runs else None
+        # A rejected batch stages nothing, yet its run loads what was pending before it.
+        runs = store.batches(STAGED) - store.batches(LOADED)
+        self.run_key = run_key_for(fed, min(runs, default=None)) if per_batch_runs else None
         self.snapshot: str | None = None
         self.attempt = store.new_attempt()
 
@@ -143,17 +145,16 @@ def load_pending(
     return run
 
 
-def run_key_for(feed_batches: list[int]) -> Column:
+def run_key_for(feed_batches: list[int], first: int | None = None) -> Column:
     """Rank key of the run that loads a row when ``feed_batches`` load one after another.
 
-    Rows of an earlier, non-feed batch load with the first feed batch; each feed
-    batch's rows load in that batch's own run.
+    Rows of an earlier, non-feed batch load in the ``first`` run, by default that
+    of the first feed batch with rows; each feed batch's rows load in its own.
     """
     if not feed_batches:
         return F.lit(0).cast("long")
-    return F.when(F.col("batch_id").isin(feed_batches), F.col("batch_id")).otherwise(
-        F.lit(min(feed_batches))
-    ).cast("long")
+    first = min(feed_batches) if first is None else min(first, *feed_batches)
+    return F.when(F.col("batch_id").isin(feed_batches), F.col("batch_id")).otherwise(F.lit(first)).cast("long")
 
 
 def run_feed(

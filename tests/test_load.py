@@ -134,3 +134,17 @@ def test_ledger_report(loaded):
 
     got = {r.batch_id: (r.staged_rows, r.loaded, r.loads) for r in ledger_report(loaded).collect()}
     assert got == {2: (None, True, 1), 10: (3, True, 1), 11: (0, False, 0), 12: (2, True, 1)}
+
+
+def test_rejected_first_batch_still_loads_what_was_pending(spark, tmp_path):
+    """The first batch has a line with a missing cell and one too many: it stages nothing, but its run loads."""
+    files, lines = feed(
+        spark, [(1, 10), (2, 11)],
+        [line(1, 2, "Ann", "1", vacc=None, extra="x"), line(2, 2, "Ann", "1", last="20230101", country="CAN")],
+    )
+    base = staging(spark, [(1, 5, "Ann", "1", d("2020-01-01"), d("2024-06-01"), "VX1", "Doc", "ON", "IND", None, "A", False)])
+    at_once, one_by_one = FeedStore(spark, str(tmp_path / "a"), base), FeedStore(spark, str(tmp_path / "b"), base)
+    load.run_feed(at_once, files, lines, AS_OF)
+    load.run_feed_per_batch(one_by_one, files, lines, AS_OF)
+    assert [r.country for r in one_by_one.current().collect()] == ["CAN"]
+    assert at_once.current().collect() == one_by_one.current().collect()
