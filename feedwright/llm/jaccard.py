@@ -58,8 +58,11 @@ def shingles(words: np.ndarray) -> np.ndarray:
 
 
 def _signature(of: np.ndarray) -> np.ndarray:
-    low = (of >> np.uint64(32)).astype(np.uint32)
-    return np.array([((low ^ x) * m).min() for x, m in _SEEDS.T], np.uint32)
+    low, lowest = (of >> np.uint64(32)).astype(np.uint32), np.full(BANDS * ROWS, np.iinfo(np.uint32).max, np.uint32)
+    for start in range(0, len(low), _COLUMNS):
+        hashed = (low[start : start + _COLUMNS] ^ _SEEDS[0][:, None]) * _SEEDS[1][:, None]
+        np.minimum(lowest, hashed.min(1), out=lowest)
+    return lowest
 
 
 def _lists(column: pa.Array) -> Iterator[np.ndarray]:
