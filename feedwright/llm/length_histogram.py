@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedwright.session import checkpoint_dir
+
 #: Lengths summed in one window; longer histograms are summed in several and joined by their totals.
 BLOCK = 8192
 
@@ -23,12 +25,14 @@ def length_histogram(lengths: DataFrame, length: str = "n_tokens") -> DataFrame:
     ``docs_up_to`` (this long or shorter); ``truncated_total`` (tokens left if
     every document is cut to this length). An empty table gives no rows.
     """
+    checkpoint_dir(lengths.sparkSession)
     counts = (
         lengths.select(F.col(length).cast("long").alias("n_tokens"))
         .where("n_tokens IS NOT NULL")
         .groupBy("n_tokens")
         .agg(F.count(F.lit(1)).alias("n_docs"))
         .withColumn("block", F.floor(F.col("n_tokens") / BLOCK))
+        .checkpoint()  # read twice below; the texts must not be encoded twice
     )
     blocks = counts.groupBy("block").agg(F.sum("n_docs").alias("docs"), F.sum(F.expr("n_docs * n_tokens")).alias("tokens"))
     after = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
