@@ -1,15 +1,17 @@
 """Passages that occur more than once in a corpus, found to the byte and cut out.
 
 A byte goes if some string of ``LENGTH`` bytes over it also starts elsewhere.
-Ranks of positions come from hashes of growing prefixes, as in building a suffix
-array by doubling, and positions whose prefix is unique leave early:
-
-1. Every text is cut at landmarks that depend only on the bytes around them, so
-   a repeated string has the same landmarks wherever it stands. A landmark whose
-   surroundings are unique ends the search for all strings around it.
-2. For those left, the whole stretch between two landmarks with all strings that
-   start there is ranked at once. Where such a stretch repeats, so do its strings.
-3. Only around the ends of repeated passages single strings are ranked.
+Positions are ranked by hashes of longer and longer strings around them, as in
+building a suffix array by doubling, and leave as soon as their rank is unique:
+
+1. Every string has a landmark that depends only on its own bytes, so its copies
+   have theirs at the same place. A landmark whose surroundings are unique ends
+   the search for all strings that share it.
+2. For those left, the whole stretch under all strings of a landmark is ranked at
+   once. Where such a stretch repeats, so do its strings.
+3. Around the ends of repeated passages, the strings are ranked in blocks of
+   ``BLOCK`` neighbours by the bytes that all of them have in common, and only
+   where a block is neither unique nor repeated as a whole, one by one.
 """
 
 from __future__ import annotations
@@ -26,9 +28,12 @@ from feedwright.session import checkpoint_dir
 
 LENGTH = 400
 
-#: A landmark has the lowest hash of ``GRAM`` bytes among all starts at most ``REACH`` bytes away.
+#: A landmark has the lowest hash of ``GRAM`` bytes in a string, and ``REACH`` bytes of the string on both sides.
 GRAM, REACH = 16, 50
 
+#: Neighbouring strings that are ranked together.
+BLOCK = 16
+
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTES = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -65,29 +70,29 @@ class _Text:
         return _mixed((self._sums[end] - self._sums[start]) * self._shift[start] + (end - start).astype(np.uint64))
 
     def _find_stretches(self) -> None:
-        """``first`` to ``last``: starts of strings that share their first landmark; ``alone``: starts without one."""
-        landmarks = np.empty(0, np.int64)
-        if self.size >= GRAM + 2 * REACH:
-            grams = _gram_ranks(self._data)
-            lowest = _sliding_min(grams, REACH)
-            inner = grams[REACH:-REACH]
-            landmarks = REACH + np.flatnonzero((inner < lowest[: len(inner)]) & (inner <= lowest[REACH + 1 :]))
-        after_last = np.concatenate([[0], landmarks[:-1] - REACH + 1]) if len(landmarks) else landmarks
-        first = np.maximum(after_last, landmarks - (self.length - REACH - GRAM))
-        last = np.minimum(landmarks - REACH, self.n_starts - 1)
-        some = first <= last
-        self.first, self.last, self._landmarks = first[some], last[some], landmarks[some]
-        self.alone = _within(np.concatenate([[0], self.last + 1]), np.concatenate([self.first - 1, [self.n_starts - 1]]))
+        """``first`` to ``last``: starts of strings that share a landmark."""
+        self.first = self.last = self._landmarks = np.empty(0, np.int64)
+        if self.n_starts:
+            grams = _gram_ranks(self._data)[REACH : self.size - REACH - GRAM + 1]
+            placed = grams.astype(np.uint64) << np.uint64(32) | np.arange(len(grams), dtype=np.uint64)
+            lowest = _sliding_min(placed, self.length - 2 * REACH - GRAM + 1)
+            self.first = np.flatnonzero(np.concatenate([[True], lowest[1:] != lowest[:-1]]))
+            self.last = np.append(self.first[1:], self.n_starts) - 1
+            self._landmarks = REACH + (lowest[self.first] & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
     def surroundings(self) -> np.ndarray:
         return self.ranks(self._landmarks - REACH, self._landmarks + REACH + GRAM)
 
     def stretches(self) -> np.ndarray:
-        whole = self.ranks(self.first, self.last + self.length)
-        return _mixed(whole + (self._landmarks - self.first).astype(np.uint64) * np.uint64(_BASE))
+        return self.ranks(self.first, self.last + self.length)
 
-    def strings(self, starts: np.ndarray) -> np.ndarray:
-        return self.ranks(starts, starts + self.length)
+    def blocks(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """First starts of full blocks, counted from the landmarks of the ``chosen`` stretches, and their first and last strings there."""
+        first, last, landmarks = self.first[chosen], self.last[chosen], self._landmarks[chosen]
+        low, high = (first - landmarks) // BLOCK, (last - landmarks) // BLOCK
+        owner = np.repeat(np.arange(len(first)), high - low + 1)
+        full = landmarks[owner] + _within(low, high) * BLOCK
+        return full, np.maximum(first[owner], full), np.minimum(last[owner], full + BLOCK - 1)
 
 
 def _gram_ranks(data: np.ndarray) -> np.ndarray:
@@ -141,74 +146,78 @@ def remove_repeats(documents: DataFrame, text: str = "text", length: int = LENGT
     # Equal rows share a key; what is looked up by it fits any of them.
     scalars = [F.col(c) for c, kind in documents.dtypes if kind in ("bigint", "int", "string")]
     whole_text = F.encode(F.coalesce(text, F.lit("")), "UTF-8")
-    keyed = documents.select(F.xxhash64(*scalars).alias("key"), whole_text.alias("bytes"))
-    pack = F.arrow_udf(_pack, "binary")
-    others = [F.col(c) for c in documents.columns if c not in (text, "kept", "removed")]
-    packed = documents.select(F.xxhash64(*scalars).alias("key"), F.struct(*others).alias("row"), pack(whole_text).alias("packed"))
+    keyed = documents.select(F.xxhash64(*scalars).alias("key"), whole_text.alias("bytes")).where(F.length("bytes") >= length)
+    packed = keyed.select("key", F.arrow_udf(_pack, "binary")("bytes").alias("packed"))
 
-    def landmarks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, data in zip(batch["key"].to_pylist(), batch["bytes"].to_pylist()):
-                if len(data) >= length:
-                    t = _Text(data, length)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(t.first), key)), pa.array(_signed(t.surroundings())), pa.array(_signed(t.stretches()))],
-                        ["key", "near", "stretch"],
-                    )
-
-    found = keyed.select("key", "bytes").mapInArrow(landmarks, "key long, near long, stretch long")
-    again = found.groupBy("near").count().where("count > 1").select("near")
-    open_ones = found.join(again, "near").checkpoint()
-    stretches = open_ones.groupBy("near", "stretch").agg(F.count(F.lit(1)).alias("times"), F.min("key").alias("speaker")).checkpoint()
-    # Where one stretch of a group is alone, its strings are held against one copy of each other stretch.
-    unclear = stretches.groupBy("near").agg(F.min("times").alias("fewest"), F.count(F.lit(1)).alias("kinds")).where("fewest = 1 AND kinds > 1")
-    asked = stretches.join(unclear.select("near"), "near").groupBy(F.col("speaker").alias("key")).agg(
-        F.collect_list(F.struct("stretch", F.least("times", F.lit(2)).cast("int").alias("times"))).alias("asked")
+                t = _Text(data, length)
+                yield _batch(key=key, near=t.surroundings(), stretch=t.stretches(), start=t.first, end=t.last + length)
+
+    found = keyed.mapInArrow(stretches, "key long, near long, stretch long, start long, end long").checkpoint()
+    whole, unclear = _sort_out(found.withColumn("times", F.lit(1)), "near", ["stretch"])
+    asked = unclear.groupBy("key").agg(
+        F.collect_list(F.when(F.col("times") == 1, F.col("stretch"))).alias("once"),
+        F.collect_list(F.when(F.col("times") > 1, F.col("stretch"))).alias("more"),
     )
 
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, data, asked in zip(batch["key"].to_pylist(), _unpack(batch["packed"]), batch["asked"].to_pylist()):
-                t, times = _Text(data, length), {a["stretch"]: a["times"] for a in asked or ()}
-                weights = np.array([times.get(s, 0) for s in _signed(t.stretches()).tolist()], np.int64)
-                once, more = (t.strings(_within(t.first[weights == w], t.last[weights == w])) for w in (1, 2))
-                found, n = np.unique(np.concatenate([once, more, more, t.strings(t.alone)]), return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(found), key)), pa.array(_signed(found)), pa.array(np.minimum(n, 2).astype(np.int32))],
-                    ["key", "string", "times"],
-                )
-
-    single = packed.select("key", "packed").join(asked, "key", "left").mapInArrow(strings, "key long, string long, times int").checkpoint()
-    repeated = single.groupBy("string").agg(F.sum("times").alias("n")).where("n > 1").select("string")
-    hits = single.join(repeated, "string").groupBy("key").agg(F.collect_set("string").alias("strings"))
-    whole = open_ones.join(stretches.where("times > 1").select("near", "stretch"), ["near", "stretch"]).groupBy("key").agg(
-        F.collect_set("stretch").alias("stretches")
+            for key, data, *asked in zip(batch["key"].to_pylist(), _unpack(batch["packed"]), batch["once"].to_pylist(), batch["more"].to_pylist()):
+                t = _Text(data, length)
+                own = _signed(t.stretches())
+                for times, known in enumerate(asked, 1):
+                    full, first, last = t.blocks(np.isin(own, np.array(known, np.int64)))
+                    # A string is the bytes common to its block with some of those before and after them.
+                    inner = t.ranks(full + BLOCK - 1, full + length)
+                    sides = [data[a : f + BLOCK - 1] + data[f + length : b + length] for f, a, b in zip(full.tolist(), first.tolist(), last.tolist())]
+                    yield _batch(key=key, inner=inner, skipped=first - full, sides=sides, start=first, end=last + length, times=np.full(len(full), times))
+
+    kind = "key long, inner long, skipped long, sides binary, start long, end long, times long"
+    closer = packed.join(asked, "key").mapInArrow(blocks, kind).checkpoint()
+    whole_blocks, unclear = _sort_out(closer, "inner", ["skipped", "sides"])
+    nth = F.posexplode(F.sequence(F.lit(1), F.length("sides") - BLOCK + 2)).alias("nth", "at")
+    strings = unclear.select("*", nth).select(
+        "key", "times", (F.col("start") + F.col("nth")).alias("start"),
+        F.xxhash64("inner", F.col("skipped") + F.col("nth"), F.substring("sides", F.col("at"), F.lit(BLOCK - 1))).alias("string"),
     )
-
-    def cut(packed: pa.Array, stretches: pa.Array, strings: pa.Array) -> pa.Array:
-        out = []
-        for data, known, single in zip(_unpack(packed), stretches.to_pylist(), strings.to_pylist()):
-            spans = _spans(data, length, known or [], single or []) if known or single else []
-            ends = [0, *(x for span in spans for x in span), len(data)]
-            kept = b"".join(data[a:b] for a, b in zip(ends[::2], ends[1::2]))
-            out.append({"kept": kept, "removed": [{"start": a, "end": b} for a, b in spans]})
-        return pa.array(out, pa.struct({"kept": pa.binary(), "removed": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))}))
-
-    result = F.arrow_udf(cut, "struct<kept:binary,removed:array<struct<start:bigint,end:bigint>>>")
-    known = whole.join(hits, "key", "full")
-    joined = packed.join(known, "key", "left").withColumn("result", result("packed", "stretches", "strings"))
-    return joined.select(*(F.col("row")[c].alias(c) for c in documents.columns if c not in (text, "kept", "removed")), "result.kept", "result.removed")
-
-
-def _spans(data: bytes, length: int, stretches: list[int], strings: list[int]) -> list[tuple[int, int]]:
-    """Maximal runs of bytes under repeated strings."""
-    t = _Text(data, length)
-    own = _signed(t.stretches())
-    whole = np.isin(own, np.array(stretches, np.int64))
-    starts = np.concatenate([t.alone, _within(t.first[~whole], t.last[~whole])]) if strings else t.alone[:0]
-    starts = starts[np.isin(_signed(t.strings(starts)), np.array(strings, np.int64))]
-    change = np.zeros(t.size + 1, np.int64)
-    np.add.at(change, np.concatenate([t.first[whole], starts]), 1)
-    np.add.at(change, np.concatenate([t.last[whole], starts]) + length, -1)
-    edges = np.flatnonzero(np.diff(np.concatenate([[0], np.cumsum(change[:-1]) > 0, [0]]).astype(np.int8)))
-    return list(zip(edges[::2].tolist(), edges[1::2].tolist()))
+    repeated = strings.groupBy("string").agg(F.sum("times").alias("n")).where("n > 1").select("string")
+    single = strings.where("times = 1").join(repeated, "string").select("key", "start", (F.col("start") + length).alias("end"))
+
+    spans = whole.unionByName(whole_blocks).unionByName(single).groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    others = [c for c in documents.columns if c not in (text, "kept", "removed")]
+    rows = documents.select(F.xxhash64(*scalars).alias("key"), F.struct(*others).alias("row"), F.arrow_udf(_pack, "binary")(whole_text).alias("packed"))
+    cut = F.arrow_udf(_cut, "struct<kept:binary,removed:array<struct<start:bigint,end:bigint>>>")
+    joined = rows.join(spans, "key", "left").withColumn("result", cut("packed", "spans"))
+    return joined.select(*(F.col("row")[c].alias(c) for c in others), "result.kept", "result.removed")
+
+
+def _batch(key: int, **columns: np.ndarray | list[bytes]) -> pa.RecordBatch:
+    arrays = [pa.array(c.view(np.int64)) if isinstance(c, np.ndarray) else pa.array(c, pa.binary()) for c in columns.values()]
+    return pa.RecordBatch.from_arrays([pa.array(np.full(len(arrays[0]), key)), *arrays], ["key", *columns])
+
+
+def _sort_out(found: DataFrame, common: str, rest: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Spans that repeat as a whole, and one of each kind where a lone one shares its ``common`` bytes with other kinds."""
+    again = found.groupBy(common).agg(F.sum("times").alias("n")).where("n > 1").select(common)
+    places = ["key", "start", "end"]
+    kinds = found.join(again, common).groupBy(common, *rest).agg(F.sum("times").alias("times"), F.min(F.struct(*places)).alias("speaker")).checkpoint()
+    whole = found.join(kinds.where("times > 1").select(common, *rest), [common, *rest]).select(*places)
+    mixed = kinds.groupBy(common).agg(F.min("times").alias("fewest"), F.count(F.lit(1)).alias("kinds")).where("fewest = 1 AND kinds > 1")
+    unclear = kinds.join(mixed.select(common), common).select(common, *rest, F.least("times", F.lit(2)).alias("times"), "speaker.*")
+    return whole, unclear
+
+
+def _cut(packed: pa.Array, spans: pa.Array) -> pa.Array:
+    out = []
+    for data, found in zip(_unpack(packed), spans.to_pylist()):
+        removed: list[dict[str, int]] = []
+        for span in sorted(found or (), key=lambda s: s["start"]):
+            if removed and span["start"] <= removed[-1]["end"]:
+                removed[-1]["end"] = max(removed[-1]["end"], span["end"])
+            else:
+                removed.append(span)
+        ends = [0, *(x for span in removed for x in (span["start"], span["end"])), len(data)]
+        out.append({"kept": b"".join(data[a:b] for a, b in zip(ends[::2], ends[1::2])), "removed": removed})
+    return pa.array(out, pa.struct({"kept": pa.binary(), "removed": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))}))
