@@ -156,7 +156,7 @@ def remove_repeats(documents: DataFrame, text: str = "text", length: int = LENGT
                 yield _batch(key=key, near=t.surroundings(), stretch=t.stretches(), start=t.first, end=t.last + length)
 
     found = keyed.mapInArrow(stretches, "key long, near long, stretch long, start long, end long").checkpoint()
-    whole, unclear = _sort_out(found.withColumn("times", F.lit(1)), "near", ["stretch"])
+    whole, unclear = _sort_out(found.withColumn("times", F.lit(1)), "near", "stretch")
     asked = unclear.groupBy("key").agg(
         F.collect_list(F.when(F.col("times") == 1, F.col("stretch"))).alias("once"),
         F.collect_list(F.when(F.col("times") > 1, F.col("stretch"))).alias("more"),
@@ -176,7 +176,8 @@ def remove_repeats(documents: DataFrame, text: str = "text", length: int = LENGT
 
     kind = "key long, inner long, skipped long, sides binary, start long, end long, times long"
     closer = packed.join(asked, "key").mapInArrow(blocks, kind).checkpoint()
-    whole_blocks, unclear = _sort_out(closer, "inner", ["skipped", "sides"])
+    closer = closer.withColumn("block", F.xxhash64("inner", "skipped", "sides"))
+    whole_blocks, unclear = _sort_out(closer, "inner", "block", "skipped", "sides")
     nth = F.posexplode(F.sequence(F.lit(1), F.length("sides") - BLOCK + 2)).alias("nth", "at")
     strings = unclear.select("*", nth).select(
         "key", "times", (F.col("start") + F.col("nth")).alias("start"),
@@ -198,14 +199,16 @@ def _batch(key: int, **columns: np.ndarray | list[bytes]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(np.full(len(arrays[0]), key)), *arrays], ["key", *columns])
 
 
-def _sort_out(found: DataFrame, common: str, rest: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Spans that repeat as a whole, and one of each kind where a lone one shares its ``common`` bytes with other kinds."""
+def _sort_out(found: DataFrame, common: str, kind: str, *more: str) -> tuple[DataFrame, DataFrame]:
+    """Spans of a ``kind`` that repeats, and one span of each kind where a lone one shares its ``common`` bytes with other kinds."""
     again = found.groupBy(common).agg(F.sum("times").alias("n")).where("n > 1").select(common)
-    places = ["key", "start", "end"]
-    kinds = found.join(again, common).groupBy(common, *rest).agg(F.sum("times").alias("times"), F.min(F.struct(*places)).alias("speaker")).checkpoint()
-    whole = found.join(kinds.where("times > 1").select(common, *rest), [common, *rest]).select(*places)
+    # Grouped by kind alone, so that a join on very common bytes can still be split.
+    same = [F.any_value(c).alias(c) for c in (common, *more)]
+    speaker = F.min(F.struct("key", "start", "end")).alias("speaker")
+    kinds = found.join(again, common).groupBy(kind).agg(F.sum("times").alias("times"), speaker, *same).checkpoint()
+    whole = found.select(kind, "key", "start", "end").join(kinds.where("times > 1").select(kind), kind).drop(kind)
     mixed = kinds.groupBy(common).agg(F.min("times").alias("fewest"), F.count(F.lit(1)).alias("kinds")).where("fewest = 1 AND kinds > 1")
-    unclear = kinds.join(mixed.select(common), common).select(common, *rest, F.least("times", F.lit(2)).alias("times"), "speaker.*")
+    unclear = kinds.join(mixed.select(common), common).select(common, kind, *more, F.least("times", F.lit(2)).alias("times"), "speaker.*")
     return whole, unclear
 
 
