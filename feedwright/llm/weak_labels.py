@@ -117,7 +117,9 @@ def score_quality(documents: DataFrame, text: str = "text", training_documents:
         return kept.withColumns({"quality_score": F.lit(1.0), "accepted": F.lit(True)})
     scored = model.transform(with_shapes(kept, text, F.struct("*").alias("row")))
     score = F.when(F.size("shapes") == 0, 1.0).otherwise(vector_to_array("probability")[1])
-    return scored.select("row.*", score.alias("quality_score")).withColumn("accepted", F.col("quality_score") >= THRESHOLD)
+    # A filter on the score can't move below explode, where it would work out the score anew.
+    scored = scored.select("row.*", F.explode(F.array(score)).alias("quality_score"))
+    return scored.withColumn("accepted", F.col("quality_score") >= THRESHOLD)
 
 
 def _train(documents: DataFrame, text: str, counted: list[Row], most: int) -> PipelineModel | None:
