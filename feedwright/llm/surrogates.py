@@ -37,9 +37,9 @@ SYLLABLES = {
 
 _TITLE = "|".join(t for titles in TITLES.values() for t in titles)
 _NAME = r"\p{Lu}\p{Ll}+(?:[ -]\p{Lu}\p{Ll}+)?"
-_CREDENTIAL = r"(?:password|passwd|secret|token|api_key)\s{0,3}[=:]\s{0,3}[\"']?"
-#: A mention starts only where a word could.
-PATTERN = r"(?<!\w)(?:" + "|".join((
+_CREDENTIAL = r"(?i:password|passwd|secret|token|(?:api|access|secret)[_-]?key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?"
+#: A mention starts only where a word could; the keyword of a credential may also end a longer name.
+PATTERN = r"(?:(?<!\w)(?:" + "|".join((
     r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+",
     r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
     r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)",
@@ -47,9 +47,8 @@ PATTERN = r"(?<!\w)(?:" + "|".join((
     r"(?<!-)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-])",
     r"(?<!-)\d{3}-\d{2}-\d{4}(?![\w-])",
     r"AKIA[0-9A-Z]{16}(?!\w)",
-    _CREDENTIAL + r"[^\s\"'=:]{6,}",
     rf"(?:{_TITLE})\.? {_NAME}",
-)) + ")"
+)) + ")|" + _CREDENTIAL + r"[^\s\"'=:]{6,})"
 
 
 def _kind(mention: Column) -> Column:

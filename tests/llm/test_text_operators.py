@@ -144,6 +144,18 @@ def test_surrogates_keep_identity_and_format(spark):
     assert (sum(digits[::2]) + sum(sum(divmod(2 * n, 10)) for n in digits[1::2])) % 10 == 0
 
 
+def test_credentials_are_found_in_all_spellings(spark):
+    """All credentials here are made up for the test."""
+    spellings = [
+        'TOKEN = "{}"', '{{"token": "{}"}}', "access_token={}", "AWS_SECRET_ACCESS_KEY={}", "PASSWORD={}", "'db-password' : '{}'",
+        "Api-Key: {}", "clientSecret={}", "token={}",
+    ]
+    table = spark.createDataFrame([(i, s.format("q7Rt2mXw9")) for i, s in enumerate(spellings)], "doc_id int, text string")
+    changed = [r.text for r in sorted(surrogates.replace_personal_data(table, "key").collect())]
+    secret = changed[-1].removeprefix("token=")
+    assert secret != "q7Rt2mXw9" and changed == [s.format(secret) for s in spellings]
+
+
 def test_digest_is_stable_and_tells_edits_apart():
     first, other = prose(400), prose(400)
     edited = first[: 3 * len(first) // 4] + other[: len(first) // 4]
