@@ -36,28 +36,38 @@ SYLLABLES = {
 }
 
 _TITLE = "|".join(t for titles in TITLES.values() for t in titles)
-_NAME = r"\p{Lu}\p{Ll}+(?:[ -]\p{Lu}\p{Ll}+)?"
+#: Scripts that put no space between words: what stands beside a mention needn't belong to it.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+_WORD = rf"\w[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]"
+_LABEL = rf"(?:[{_WORD}-]++|[{_UNSPACED}]++)"
+_LOCAL = rf"(?:(?<![{_WORD}.+-])[{_WORD}.+-]++|(?<![{_UNSPACED}])[{_UNSPACED}]++)"
+#: An initial counts when another part follows; the 's after a name is not part of it.
+_INITIAL = r"\p{Lu}(?:\.(?=[ -]?\p{Lu})|(?= \p{Lu}))"
+_APOSTROPHE = r"['’](?!(?:[sS]|d|ll)(?!\p{L}))"
+_PART = rf"(?:\p{{Lu}}(?:[\p{{L}}\p{{M}}]|{_APOSTROPHE}(?=\p{{L}}))++|{_INITIAL})"
+_PARTICLES = r"(?:(?:van|von|der|den|ter|zu|de|del|della|di|da|dos|du|la|le|bin|ibn|al)[ -]|[dl]['’])*+"
+_NAME = rf"{_PARTICLES}(?:{_PART}|[\p{{Lu}}&&[^I]](?!\p{{L}}))(?:(?:[ -]|(?<=\.))(?!(?:{_TITLE})(?!\p{{L}})){_PARTICLES}{_PART})*+"
 _CREDENTIAL = r"(?i:password|passwd|secret|token|(?:api|access|secret)[_-]?key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?"
 #: A mention starts only where a word could; the keyword of a credential may also end a longer name.
 PATTERN = r"(?:(?<!\w)(?:" + "|".join((
-    r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+",
+    rf"{_LOCAL}@{_LABEL}(?:\.{_LABEL})++",
     r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
     r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)",
     r"(?<![\d(+.-])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
     r"(?<!-)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-])",
     r"(?<!-)\d{3}-\d{2}-\d{4}(?![\w-])",
     r"AKIA[0-9A-Z]{16}(?!\w)",
-    rf"(?:{_TITLE})\.? {_NAME}",
+    rf"(?<![{_WORD}])(?:{_TITLE})\.? {_NAME}",
 )) + ")|" + _CREDENTIAL + r"[^\s\"'=:]{6,})"
 
 
 def _kind(mention: Column) -> Column:
     """Kind of a mention; the kinds of names carry gender and script."""
-    out = F.when(mention.rlike(r"^[\w.+-]+@"), "email").when(mention.rlike(r"^(\d{1,3}\.){3}\d{1,3}$"), "address")
+    out = F.when(mention.rlike(rf"^{_LOCAL}@"), "email").when(mention.rlike(r"^(\d{1,3}\.){3}\d{1,3}$"), "address")
     out = out.when(mention.rlike(r"^[+(]|^\d{3}[ .-]\d{3}[ .-]\d{4}$"), "phone").when(mention.rlike(r"^\d{4}[ -]?\d{4}[\d -]+$"), "card")
     out = out.when(mention.rlike(r"^\d{3}-\d{2}-\d{4}$"), "identity")
     for (gender, script), titles in TITLES.items():
-        out = out.when(mention.rlike(rf"^({'|'.join(titles)})\.? \p{{Lu}}"), f"{gender} {script}")
+        out = out.when(mention.rlike(rf"^({'|'.join(titles)})\.? "), f"{gender} {script}")
     return out.otherwise("secret")
 
 
@@ -68,7 +78,7 @@ def _entity(kind: Column, mention: Column) -> Column:
         .when(kind == "email", F.lower(mention))
         .when(kind == "address", mention)
         .when(kind == "secret", F.regexp_replace(mention, f"^{_CREDENTIAL}", ""))
-        .otherwise(F.regexp_replace(mention, rf"^({_TITLE})\.? ", ""))
+        .otherwise(F.lower(F.regexp_replace(mention, rf"^({_TITLE})\.? ", "")))
     )
 
 
@@ -87,7 +97,8 @@ def _surrogate(key: str) -> Column:
     one_of = lambda choices, i: F.element_at(F.array(*map(F.lit, choices)), byte(i) % len(choices) + 1)
     digit, small, large = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     like = lambda text: F.array_join(F.transform(F.split(text, ""), lambda c, i: (
-        F.when(c.rlike("[0-9]"), pick(digit, i)).when(c.rlike("[a-z]"), pick(small, i)).when(c.rlike("[A-Z]"), pick(large, i)).otherwise(c)
+        F.when(c.rlike("[0-9]"), pick(digit, i)).when(c.rlike("[a-z]"), pick(small, i)).when(c.rlike("[A-Z]"), pick(large, i))
+        .when(c.rlike(r"[\p{L}\p{M}\p{N}]"), pick(small, i)).otherwise(c)
     )), "")
     more = F.when(F.col("attempt") > 0, F.substr(stream, F.lit(100), F.col("attempt") + 3)).otherwise("")
     first = F.substr("entity", F.lit(1), F.lit(1))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -156,6 +157,24 @@ def test_credentials_are_found_in_all_spellings(spark):
     assert secret != "q7Rt2mXw9" and changed == [s.format(secret) for s in spellings]
 
 
+def test_whole_names_and_addresses_are_replaced(spark):
+    """All names and addresses here are made up for the test."""
+    mentions = [
+        "Mr John Paul Smith", "Mrs McDonald", "Mr J. Smith", "Mr J.R.R. Smith", "Ms Mary-Ann O'Neil", "Mr John F Smith", "Mr SMITH", "Herr von Stein",
+        "Monsieur D’Arc", "Mr Vincent van Berg", "müller@firma.de", "иван.петров@почта.рф", "info@bücher.de", "用户@例子.cn",
+    ]
+    table = spark.createDataFrame([(i, f"so {m}, I say") for i, m in enumerate(mentions)], "doc_id int, text string")
+    for m, r in zip(mentions, sorted(surrogates.replace_personal_data(table, "key").collect())):
+        title = m.split(" ")[0] + " " if " " in m else ""
+        assert r.text.startswith("so " + title) and r.text.endswith(", I say")
+        changed = r.text[len("so " + title) : -len(", I say")]
+        plain = r"[A-Z][a-z]+( [A-Z][a-z]+)?" if title else r"\S+@mail\.example\.org"
+        assert re.fullmatch(plain, changed) and not set(re.findall(r"\w{3,}", m.removeprefix(title))) & set(re.findall(r"\w+", changed))
+    beside = "联系bob@firma.example谢谢; Mr Smith's car; Mr Smith I know; Mr Smith. He"
+    text = surrogates.replace_personal_data(spark.createDataFrame([(beside,)], "text string"), "key").first().text
+    assert re.fullmatch(r"联系\w+@mail\.example\.org谢谢; Mr (\w+)'s car; Mr \1 I know; Mr \1\. He", text)
+
+
 def test_digest_is_stable_and_tells_edits_apart():
     first, other = prose(400), prose(400)
     edited = first[: 3 * len(first) // 4] + other[: len(first) // 4]
