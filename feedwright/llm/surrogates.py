@@ -120,17 +120,20 @@ def surrogate_table(mentions: DataFrame, key: str) -> DataFrame:
 
     Each round derives surrogates for the entities that have none, and gives
     back those that another entity has or that occur as entities themselves.
+    Names are compared by surname, over both genders of a script.
     """
+    compared = lambda name: (F.regexp_replace("kind", "^(fe)?male ", "").alias("among"), F.lower(F.substring_index(name, " ", -1)).alias("compared"))
     checkpoint_dir(mentions.sparkSession)
     entities = mentions.select("kind", "entity").distinct().withColumn("attempt", F.lit(0)).checkpoint()
-    taken = entities.select("kind", F.col("entity").alias("surrogate"), F.lit(True).alias("real"))
+    taken = entities.select(*compared("entity")).distinct().withColumn("real", F.lit(True))
     settled = None
     while True:
         fresh = entities.withColumn("surrogate", _surrogate(key)).withColumn("earlier", F.lit(False))
         tried = fresh if settled is None else fresh.unionByName(settled)
-        order = Window.partitionBy("kind", "surrogate").orderBy(F.desc("earlier"), "entity")
-        tried = tried.withColumn("place", F.row_number().over(order)).join(taken, ["kind", "surrogate"], "left")
-        tried = tried.withColumn("good", (F.col("place") == 1) & F.col("real").isNull()).drop("place", "real").checkpoint()
+        tried = tried.select("*", *compared("surrogate"))
+        order = Window.partitionBy("among", "compared").orderBy(F.desc("earlier"), "entity", "kind")
+        tried = tried.withColumn("place", F.row_number().over(order)).join(taken, ["among", "compared"], "left")
+        tried = tried.withColumn("good", (F.col("place") == 1) & F.col("real").isNull()).drop("place", "real", "among", "compared").checkpoint()
         settled = tried.where("good").drop("good").withColumn("earlier", F.lit(True))
         entities = tried.where("NOT good").select("kind", "entity", (F.col("attempt") + 1).alias("attempt"))
         if entities.isEmpty():

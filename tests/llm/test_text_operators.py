@@ -175,6 +175,19 @@ def test_whole_names_and_addresses_are_replaced(spark):
     assert re.fullmatch(r"联系\w+@mail\.example\.org谢谢; Mr (\w+)'s car; Mr \1 I know; Mr \1\. He", text)
 
 
+def test_surnames_differ_over_both_genders(spark):
+    """All names here are made up for the test."""
+    names = [(f"{gender} latin", f"{gender} name{i}") for gender in ("male", "female") for i in range(700)]
+    first = surrogates.surrogate_table(spark.createDataFrame(names, "kind string, entity string"), "key").collect()
+    surnames = {r.surrogate.split(" ")[-1] for r in first}
+    assert len(first) == len(surnames) == len(names)
+    # The surrogate of a man's name now occurs as a woman's real one.
+    used = next(r for r in first if r.entity == "male name0")
+    real = [(used.kind, used.entity), ("female latin", used.surrogate.lower())]
+    again = surrogates.surrogate_table(spark.createDataFrame(real, "kind string, entity string"), "key").collect()
+    assert used.surrogate.split(" ")[-1] not in {r.surrogate.split(" ")[-1] for r in again}
+
+
 def test_digest_is_stable_and_tells_edits_apart():
     first, other = prose(400), prose(400)
     edited = first[: 3 * len(first) // 4] + other[: len(first) // 4]
