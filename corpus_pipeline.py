@@ -19,9 +19,13 @@ def accept_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """One document of each class of near-duplicates, and all rows without an id."""
-    first = jaccard.similar_documents(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id IS NULL")).select(*docs.columns)
+    """One row of each class of near-duplicates.
+
+    Rows are told apart by id and text together, so ids may repeat or be missing.
+    """
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    first = jaccard.similar_documents(keyed, "row_key").where("doc_id = class_id").select(F.col("doc_id").alias("row_key")).distinct()
+    return keyed.join(first, "row_key", "left_semi").dropDuplicates(["row_key", "doc_id", "text"]).select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -11,6 +11,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from feedwright.llm import byte_bpe, digest, jaccard, length_histogram, packing, repeats, surrogates, text_stats, weak_labels
 from feedwright.llm.decision_list import first_match, learn_rules
 from feedwright.llm.jobs import RULE_STATISTICS
@@ -126,6 +127,13 @@ def test_similar_documents_equal_brute_force(spark):
     assert {r.doc_id for r in found if r.class_id == 4} == set(range(4, 6 + len(variants)))
 
 
+def test_near_copies_are_dropped_whatever_their_ids(spark):
+    one, two, three = prose(80), prose(80), prose(80)
+    rows = [(1, one), (1, two), (2, one + " end"), (None, three), (None, three), (None, three + " end"), (3, None), (4, None)]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert Counter((r.text or "").removesuffix(" end") for r in kept) == {one: 1, two: 1, three: 1, "": 2}
+
+
 def test_surrogates_keep_identity_and_format(spark):
     """All names, numbers and credentials here are made up for the test."""
     text = (
