@@ -22,7 +22,7 @@ from feedwright.session import checkpoint_dir
 
 HASHED_FEATURES = 4096
 
-#: Documents the scorer is trained on at most, chosen by the hash of their text.
+#: Documents the scorer is trained on at most, up to chance, chosen by the hash of id and text.
 TRAINING_DOCUMENTS = 20_000
 
 #: Neutral entries beside the words of each text.
@@ -103,7 +103,9 @@ def label_model(patterns: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, n
     return good, right.sum(0) / np.maximum(voted.sum(0), 1)
 
 
-def score_quality(documents: DataFrame, text: str = "text", training_documents: int = TRAINING_DOCUMENTS) -> DataFrame:
+def score_quality(
+    documents: DataFrame, text: str = "text", training_documents: int = TRAINING_DOCUMENTS, doc_id: str = "doc_id"
+) -> DataFrame:
     """Add ``quality_score`` (0 to 1) and ``accepted`` to every row of ``documents``.
 
     Any columns of those names are replaced. A NULL text counts as empty; equal
@@ -112,7 +114,7 @@ def score_quality(documents: DataFrame, text: str = "text", training_documents:
     """
     kept = documents.drop("quality_score", "accepted")
     counted = with_votes(documents, text).groupBy("votes").agg(F.count(F.lit(1)).alias("n")).collect()
-    model = _train(documents, text, counted, training_documents) if counted else None
+    model = _train(documents, text, counted, training_documents, doc_id) if counted else None
     if model is None:
         return kept.withColumns({"quality_score": F.lit(1.0), "accepted": F.lit(True)})
     scored = model.transform(with_shapes(kept, text, F.struct("*").alias("row")))
@@ -122,14 +124,16 @@ def score_quality(documents: DataFrame, text: str = "text", training_documents:
     return scored.withColumn("accepted", F.col("quality_score") >= THRESHOLD)
 
 
-def _train(documents: DataFrame, text: str, counted: list[Row], most: int) -> PipelineModel | None:
+def _train(documents: DataFrame, text: str, counted: list[Row], most: int, doc_id: str) -> PipelineModel | None:
     """The scorer, or None if the votes leave only one class to learn."""
     good, _ = label_model(np.array([r.votes for r in counted]), np.array([r.n for r in counted], float))
     posterior = documents.sparkSession.createDataFrame(
         [(r.votes, float(p)) for r, p in zip(counted, good)], "votes array<int>, good double"
     )
     share = min(1.0, most / sum(r.n for r in counted))
-    chosen = documents.where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < 1_000_000 * share)
+    # Copies of a text are drawn one by one, those without an id by their place in the table.
+    own = F.coalesce(F.col(doc_id).cast("string"), F.monotonically_increasing_id().cast("string"))
+    chosen = documents.where(F.pmod(F.xxhash64(own, text), F.lit(1_000_000)) < 1_000_000 * share)
     labelled = with_shapes(with_votes(chosen, text, F.col(text).alias("text")), "text", F.col("votes")).join(F.broadcast(posterior), "votes")
     outcome = F.explode(F.array(
         F.struct(F.lit(1.0).alias("label"), F.col("good").alias("weight")),

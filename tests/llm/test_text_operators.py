@@ -205,6 +205,21 @@ def test_digest_is_stable_and_tells_edits_apart():
     assert digest.digest(b"") == digest.digest(b"")
 
 
+def test_copies_are_sampled_like_other_texts(spark, monkeypatch):
+    copied = prose(40)
+    rows = [(i if i % 2 else None, copied if i % 3 == 0 else f"{prose(20)} {'!? ' * (i % 40)}") for i in range(3000)]
+    counted, seen = weak_labels.with_votes, []
+
+    def watched(documents, *rest):
+        seen.append((documents.count(), documents.where(F.col("text") == copied).count()))
+        return counted(documents, *rest)
+
+    monkeypatch.setattr(weak_labels, "with_votes", watched)
+    weak_labels.score_quality(spark.createDataFrame(rows, "doc_id long, text string"), training_documents=600)
+    assert seen[0] == (3000, 1000)
+    assert 500 < seen[1][0] < 700 and 140 < seen[1][1] < 260
+
+
 def test_quality_models_on_held_out_documents(spark, data_dir):
     documents = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet")
