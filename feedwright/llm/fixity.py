@@ -3,11 +3,15 @@
 Each archive is a run of WARC records at byte offsets. Records are hashed, then
 ranges of offsets, then ranges of ranges, up to one root for each archive. Two
 replicas are compared from the roots down, and only branches that differ are
-followed, so finding damage touches little more than the damaged records.
+followed, so finding damage touches little more than the damaged records. A
+lost record moves all later ones of its archive; these are matched by their hash.
 """
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,11 +56,57 @@ def hash_tree(records: DataFrame, archive: str = "archive", offset: str = "offse
     return tree.select("archive", "level", "node", "hash")
 
 
+def _locate(leaves: pa.Table) -> pa.Table:
+    """Damage among the records of one archive that differ at their offset.
+
+    Records that occur once on both sides tell how far their surroundings moved.
+    Others are looked for at the place where the next or the last of those puts them.
+    """
+    nodes = leaves["node"].to_pylist()
+    ours, theirs = ({n: h for n, h in sorted(zip(nodes, leaves[c].to_pylist())) if h is not None} for c in ("ours", "theirs"))
+    often, there = [Counter(side.values()) for side in (ours, theirs)], {h: n for n, h in theirs.items()}
+    moves = []
+    for order in (reversed(ours), ours):
+        move, by = 0, {}
+        for n in order:
+            if often[0][ours[n]] == often[1][ours[n]] == 1:
+                move = there[ours[n]] - n
+            by[n] = n + move
+        moves.append(by)
+    moves.append({n: n for n in ours})
+
+    for places in moves:
+        for n in [n for n, h in ours.items() if theirs.get(places[n]) == h]:
+            if theirs.get(places[n]) == ours[n]:
+                del theirs[places[n]], ours[n]
+    elsewhere = defaultdict(list)
+    for n, h in theirs.items():
+        elsewhere[h].append(n)
+    for n in [n for n, h in ours.items() if h in elsewhere]:
+        if elsewhere[ours[n]]:
+            del theirs[elsewhere[ours[n]].pop()], ours[n]
+
+    damage = []
+    for places in moves:
+        for n in [n for n in ours if places[n] in theirs]:
+            if theirs.pop(places[n], None):
+                damage.append((n, "altered"))
+                del ours[n]
+    damage += [(n, "missing") for n in ours] + [(n, "unexpected") for n in theirs]
+    return pa.table({
+        "archive": pa.array([leaves["archive"][0].as_py()] * len(damage), pa.string()),
+        "offset": pa.array([n for n, _ in damage], pa.int64()),
+        "damage": pa.array([d for _, d in damage], pa.string()),
+    })
+
+
 def damaged_records(original: DataFrame, replica: DataFrame) -> DataFrame:
     """``archive, offset, damage`` for each record in which two trees differ.
 
     ``damage`` is ``altered``, ``missing`` (only in the original) or
-    ``unexpected`` (only in the replica). Equal trees give no rows.
+    ``unexpected`` (only in the replica). Equal trees give no rows, and neither
+    do records that only moved. ``offset`` is the original's, and the replica's
+    for unexpected records.
     """
     depths = [t.agg(F.max("level")).first()[0] or 0 for t in (original, replica)]
     suspects = None
@@ -69,5 +119,4 @@ def damaged_records(original: DataFrame, replica: DataFrame) -> DataFrame:
         if level:
             # Trees of different depth have no common top: all of the taller one's branches stay open there.
             suspects = differ.select("archive", F.col("node").alias("parent")).checkpoint() if level <= min(depths) else None
-    damage = F.when(F.col("theirs").isNull(), "missing").when(F.col("ours").isNull(), "unexpected").otherwise("altered")
-    return differ.select("archive", F.col("node").alias("offset"), damage.alias("damage"))
+    return differ.groupBy("archive").applyInArrow(_locate, "archive string, offset long, damage string")

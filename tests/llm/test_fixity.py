@@ -16,6 +16,26 @@ def test_damage_is_located(spark):
     assert sorted(map(tuple, found)) == [("a0", 900_000, "altered"), ("a1", 7, "unexpected"), ("a2", 600_000, "missing")]
 
 
+def test_moved_records_are_intact(spark):
+    """The records are made up, and damaged on purpose for the test."""
+    records = [b"same" * 50_000 if i % 5 == 0 else bytes([i]) * (70_000 + 997 * i) for i in range(60)]
+    damage = {3: "altered", 11: "missing", 12: "altered", 30: "missing", 41: "altered", 42: "missing", 59: "missing"}
+    tables, offsets = [], []
+    for damaged in (False, True):
+        rows, end = [], 0
+        for i, record in enumerate(records):
+            if not damaged:
+                offsets.append(end)
+            elif i in damage:
+                record = record[:-1] + b"?" if damage[i] == "altered" else b""
+            if record:
+                rows.append(("a", end, record))
+            end += len(record)
+        tables.append(fixity.hash_tree(spark.createDataFrame(rows, "archive string, offset long, record binary")))
+    found = fixity.damaged_records(*tables).collect()
+    assert sorted(map(tuple, found)) == [("a", offsets[i], kind) for i, kind in damage.items()]
+
+
 def test_empty_archives(spark):
     none = fixity.hash_tree(spark.createDataFrame([], "archive string, offset long, record binary"))
     assert fixity.damaged_records(none, none).isEmpty()
