@@ -32,11 +32,16 @@ def response_record(url: Column, payload: Column) -> Column:
     return F.concat(F.encode(head, "UTF-8"), body, F.encode(F.lit("\r\n\r\n"), "UTF-8"))
 
 
+def _parent(span: int) -> Column:
+    return F.floor(F.coalesce("node", F.lit(0)) / span).alias("parent")
+
+
 def hash_tree(records: DataFrame, archive: str = "archive", offset: str = "offset", record: str = "record") -> DataFrame:
     """``archive, level, node, hash`` of every record (level 0, named by its offset), range and root.
 
     The highest level holds one node for each archive. A NULL record counts as
-    empty; several records at one offset are hashed together, in any order.
+    empty; several records at one offset are hashed together, in any order. Rows
+    with a NULL archive form one of their own, a NULL offset lies in the first range.
     """
     checkpoint_dir(records.sparkSession)
     single = records.select(
@@ -49,7 +54,7 @@ def hash_tree(records: DataFrame, archive: str = "archive", offset: str = "offse
     while depth == 0 or top > 0:
         children = F.sort_array(F.collect_list(F.struct("node", "hash")))
         text = F.array_join(F.transform(children, lambda c: F.concat_ws(":", c["node"].cast("string"), c["hash"])), "\n")
-        level = level.groupBy("archive", F.floor(F.col("node") / span).alias("parent")).agg(F.sha2(text, 256).alias("hash"))
+        level = level.groupBy("archive", _parent(span)).agg(F.sha2(text, 256).alias("hash"))
         level = level.withColumnRenamed("parent", "node").checkpoint()
         depth, top, span = depth + 1, top // span, FANOUT
         tree = tree.unionByName(level.withColumn("level", F.lit(depth)))
@@ -62,16 +67,17 @@ def _locate(leaves: pa.Table) -> pa.Table:
     Records that occur once on both sides tell how far their surroundings moved.
     Others are looked for at the place where the next or the last of those puts them.
     """
+    leaves = leaves.sort_by("node")
     nodes = leaves["node"].to_pylist()
-    ours, theirs = ({n: h for n, h in sorted(zip(nodes, leaves[c].to_pylist())) if h is not None} for c in ("ours", "theirs"))
+    ours, theirs = ({n: h for n, h in zip(nodes, leaves[c].to_pylist()) if h is not None} for c in ("ours", "theirs"))
     often, there = [Counter(side.values()) for side in (ours, theirs)], {h: n for n, h in theirs.items()}
     moves = []
     for order in (reversed(ours), ours):
         move, by = 0, {}
         for n in order:
-            if often[0][ours[n]] == often[1][ours[n]] == 1:
+            if often[0][ours[n]] == often[1][ours[n]] == 1 and None not in (n, there[ours[n]]):
                 move = there[ours[n]] - n
-            by[n] = n + move
+            by[n] = None if n is None else n + move
         moves.append(by)
     moves.append({n: n for n in ours})
 
@@ -112,11 +118,16 @@ def damaged_records(original: DataFrame, replica: DataFrame) -> DataFrame:
     suspects = None
     for level in range(max(depths), -1, -1):
         span = RANGE if level == 0 else FANOUT
-        sides = [t.where(F.col("level") == level).select("archive", "node", F.col("hash").alias(name)) for t, name in ((original, "ours"), (replica, "theirs"))]
+        sides = [t.where(F.col("level") == level).select("archive", "node", "hash") for t in (original, replica)]
         if suspects is not None:
-            sides = [s.withColumn("parent", F.floor(F.col("node") / span)).join(suspects, ["archive", "parent"], "left_semi").drop("parent") for s in sides]
-        differ = sides[0].join(sides[1], ["archive", "node"], "full").where("NOT (ours <=> theirs)")
+            below = F.col("archive").eqNullSafe(F.col("suspect")) & (F.col("parent") == F.col("branch"))
+            sides = [s.select("*", _parent(span)).join(suspects, below, "left_semi").drop("parent") for s in sides]
+        ours, theirs = (s.withColumn("side", F.lit(k)) for k, s in enumerate(sides))
+        hash_of = lambda k: F.max(F.when(F.col("side") == k, F.col("hash")))
+        # Grouping takes NULLs as equal, which a join on columns doesn't.
+        differ = ours.unionByName(theirs).groupBy("archive", "node").agg(hash_of(0).alias("ours"), hash_of(1).alias("theirs"))
+        differ = differ.where("NOT (ours <=> theirs)")
         if level:
             # Trees of different depth have no common top: all of the taller one's branches stay open there.
-            suspects = differ.select("archive", F.col("node").alias("parent")).checkpoint() if level <= min(depths) else None
+            suspects = differ.select(F.col("archive").alias("suspect"), F.col("node").alias("branch")).checkpoint() if level <= min(depths) else None
     return differ.groupBy("archive").applyInArrow(_locate, "archive string, offset long, damage string")

@@ -36,6 +36,15 @@ def test_moved_records_are_intact(spark):
     assert sorted(map(tuple, found)) == [("a", offsets[i], kind) for i, kind in damage.items()]
 
 
+def test_damage_without_archive_or_offset(spark):
+    """The records are made up, and damaged on purpose for the test."""
+    schema = "archive string, offset long, record binary"
+    ours = [(None, 5_000_000, b"a"), (None, 7, b"b"), ("x", None, b"c"), ("x", 3, b"d"), ("y", None, b"e"), (None, None, b"f")]
+    theirs = [(None, 5_000_000, b"?"), (None, 7, b"b"), ("x", None, b"?"), ("x", 3, b"d"), (None, None, b"f")]
+    found = fixity.damaged_records(*(fixity.hash_tree(spark.createDataFrame(rows, schema)) for rows in (ours, theirs))).collect()
+    assert set(map(tuple, found)) == {(None, 5_000_000, "altered"), ("x", None, "altered"), ("y", None, "missing")} and len(found) == 3
+
+
 def test_empty_archives(spark):
     none = fixity.hash_tree(spark.createDataFrame([], "archive string, offset long, record binary"))
     assert fixity.damaged_records(none, none).isEmpty()
