@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.llm import byte_bpe, decision_list, jaccard, length_histogram, packing, repeats, surrogates, text_stats, weak_labels
+from feedwright.llm import (
+    byte_bpe,
+    collocations,
+    decision_list,
+    jaccard,
+    length_histogram,
+    packing,
+    repeats,
+    shared_lines,
+    surrogates,
+    text_stats,
+    weak_labels,
+)
 from feedwright.session import join_path
 
 #: Statistics that quality rules may set thresholds on, as shares of words or characters.
@@ -97,3 +109,15 @@ def remove_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
 def link_similar_documents(spark: SparkSession, base: str) -> DataFrame:
     """Every document's class of near-duplicates and its number of links."""
     return jaccard.similar_documents(documents(spark, base))
+
+
+def mine_collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The phrases of each language that hold together best."""
+    return collocations.find_collocations(documents(spark, base))
+
+
+def keep_first_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Every text without lines that an earlier document has too, as counts and a digest."""
+    docs = documents(spark, base).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    cut = shared_lines.drop_shared_lines(docs)
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
