@@ -6,11 +6,12 @@ word by word. The stripes then answer everything: an entry is how often a phrase
 occurs, the sum of a stripe how often its prefix does, and the largest entry
 whether a longer phrase always takes the prefix's place.
 
-Most words that follow a prefix are rare there. A first pass counts single words
-and pairs by their hashes and keeps the common ones in a bitmap of fixed size.
-Stripes count a word by name only if the bitmap knows the pair it forms with the
-word before; all others share one entry. The bitmap never misses a common pair,
-and a full one only lets more rare words through.
+Most words that follow a prefix are rare there. A first pass therefore counts all
+phrases in a table of buckets, which is spread over the tasks and grows with the
+texts, and keeps the common buckets in a bitmap of fixed size. Stripes count a word by
+name only if the bitmap knows the phrase it completes; all others share one entry.
+The bitmap never misses a common phrase, and a full one only lets more rare words
+through.
 """
 
 from __future__ import annotations
@@ -28,11 +29,18 @@ from feedwright.session import checkpoint_dir
 
 MAX_WORDS = 5
 
-#: Bits of the map of common words and pairs, 16 MB.
+#: Bits of the map of common words and phrases, 16 MB.
 MAP_BITS = 1 << 27
 
+#: Buckets that are counted together, and the bytes of text that call for as many.
+PART_BUCKETS = 1 << 22
+PART_TEXT = 32 << 20
+
+#: Occurrences or entries that a task merges before it passes them on.
+MERGED = 1 << 22
+
 #: Bytes of text that are split into words at once.
-CHUNK = 4 << 20
+CHUNK = 2 << 20
 
 #: Lower case for A to Z, a line feed for all that ends a piece, a space for a tab.
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9 + b" ")
@@ -57,8 +65,9 @@ class _Words:
         *hashes, of_lang = pd.util.hash_array(texts.astype(object), categorize=False)
         self.hashes = np.array(hashes, np.uint64) ^ of_lang
 
-    def pair_hash(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        x = self.hashes[first] * np.uint64(0x9E3779B97F4A7C15) + self.hashes[second]
+    def extend(self, hashes: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """Hashes of phrases with the words at ``after`` added to them."""
+        x = hashes * np.uint64(0x9E3779B97F4A7C15) + self.hashes[self.ids[after]]
         return (x ^ (x >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -66,8 +75,8 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, _Words]]:
     """The words of all texts by language, cut between pieces."""
     for batch in batches:
         for lang in pc.unique(batch["lang"]).to_pylist():
-            texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-            data = "\n".join(texts.to_pylist()).encode().translate(_PLAIN)
+            texts = batch["text"].filter(pc.equal(batch["lang"], lang)).cast(pa.binary())
+            data = b"\n".join(texts.to_pylist()).translate(_PLAIN)
             start = 0
             while start < len(data):
                 end = len(data)
@@ -81,58 +90,123 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, _Words]]:
                 start = end
 
 
-def _count_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each word and each pair of words occurs, by hash."""
-    for _, words in _chunks(batches):
-        size = len(words.vocabulary)
-        at = np.flatnonzero(words.follows)
-        pairs, times = np.unique(words.ids[at] * size + words.ids[at + 1], return_counts=True)
-        hashes = np.concatenate([words.hashes, words.pair_hash(*np.divmod(pairs, size))]).view(np.int64)
-        times = np.concatenate([np.bincount(words.ids, minlength=size), times])
-        yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(times)], ["hash", "n"])
-
-
-def _common_map(texts: DataFrame, min_count: int) -> bytes:
-    """A bit for every hash that occurs at least ``min_count`` times."""
-    counts = texts.mapInArrow(_count_hashes, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-    bit = F.col("hash").bitwiseAND(MAP_BITS - 1)
-    parts = counts.where(F.col("n") >= min_count).groupBy(F.floor(bit / 32768).cast("int").alias("part"))
-    common = bytearray(MAP_BITS // 8)
-    for r in parts.agg(F.bitmap_construct_agg((bit % 32768)).alias("bits")).collect():  # the map has a fixed size
-        common[r.part * 4096 : (r.part + 1) * 4096] = r.bits
-    return bytes(common)
-
+def _bucket_blocks(buckets: list[np.ndarray]) -> pa.RecordBatch:
+    """Occurrences as sorted blocks, one for each part of the table: gaps between buckets, in two planes, and counts."""
+    found = np.sort(np.concatenate(buckets))
+    first = np.flatnonzero(np.diff(found, prepend=-1))
+    times = np.diff(first, append=len(found)).astype(np.uint32)
+    found = found[first]
+    parts, starts = np.unique(found // PART_BUCKETS, return_index=True)
+    rows = []
+    for part, of, n in zip(parts, np.split(found, starts[1:]), np.split(times, starts[1:])):
+        gaps = np.diff(of, prepend=part * PART_BUCKETS)
+        rows.append((part, gaps.astype(np.uint8).tobytes(), (gaps >> 8).astype(np.uint16).tobytes(), n.tobytes()))
+    kinds = [pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["part", "low", "high", "n"])
+
+
+def _count_phrases(bits: int):
+    """The bucket of every word and phrase."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = []
+        for _, words in _chunks(batches):
+            at, hashes = np.arange(len(words.ids)), words.hashes[words.ids]
+            for length in range(1, MAX_WORDS + 1):
+                found.append((hashes >> np.uint64(64 - bits)).view(np.int64))
+                longer = words.follows[at + length - 1]
+                at = at[longer]
+                hashes = words.extend(hashes[longer], at + length)
+            if sum(map(len, found)) >= MERGED:
+                yield _bucket_blocks(found)
+                found = []
+        if found:
+            yield _bucket_blocks(found)
+
+    return count
+
+
+def _common_buckets(min_count: int):
+    """Adds up the blocks of one part after the other; returns the buckets that reach ``min_count``."""
+
+    def common(part: int, table: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(table >= min_count) + part * PART_BUCKETS)], ["bucket"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, table = None, np.zeros(PART_BUCKETS, np.uint32)
+        for batch in batches:
+            for of, low, high, n in zip(*(c.to_pylist() for c in batch.columns)):
+                if of != part:
+                    if part is not None:
+                        yield common(part, table)
+                        table[:] = 0
+                    part = of
+                at = np.cumsum(np.frombuffer(low, np.uint8) + (np.frombuffer(high, np.uint16).astype(np.int64) << 8))
+                table[at] = np.minimum(table[at] + np.frombuffer(n, np.uint32), 1 << 31)
+        if part is not None:
+            yield common(part, table)
+
+    return add
+
+
+def _common_map(texts: DataFrame, min_count: int) -> tuple[int, bytes]:
+    """The number of bits of a bucket, and a map with a bit for every common one."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = max(MAP_BITS.bit_length() - 1, (PART_BUCKETS * (size // PART_TEXT)).bit_length())
+    blocks = texts.mapInArrow(_count_phrases(bits), "part long, low binary, high binary, n binary")
+    common = blocks.repartition("part").sortWithinPartitions("part").mapInArrow(_common_buckets(min_count), "bucket long")
+    bit = F.col("bucket").bitwiseAND(MAP_BITS - 1)
+    rows = common.groupBy(F.floor(bit / 32768).cast("int").alias("row")).agg(F.bitmap_construct_agg(bit % 32768).alias("bits"))
+    found = bytearray(MAP_BITS // 8)
+    for r in rows.collect():  # the map has a fixed size
+        found[r.row * 4096 : (r.row + 1) * 4096] = r.bits
+    return bits, bytes(found)
+
+
+def _merged(stripes: list[pa.Table]) -> pa.Table:
+    table = pa.concat_tables(stripes).group_by(["lang", "prefix", "following"]).aggregate([("n", "sum")])
+    return table.rename_columns(["lang", "prefix", "following", "n"])
+
+
+def _fill_stripes(bits: int, common):
+    """Stripes of all texts: prefix, the word after it (NULL: none or a rare one) and how often."""
 
-def _known(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    bit = hashes & np.uint64(MAP_BITS - 1)
-    return (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+    def stripes(lang: str, words: _Words, known) -> Iterator[pa.Table]:
+        size, ids = len(words.vocabulary), words.ids
+        # The stripe without a prefix counts the words themselves.
+        prefixes, prefix, at = pa.array([""]), np.zeros(len(ids), np.int64), np.arange(len(ids))
+        hashes = words.hashes[ids]
+        named = known(hashes)
+        for length in range(MAX_WORDS):
+            following = np.full(len(at), size)
+            following[named] = ids[at[named] + length]
+            entries, entry, times = np.unique(prefix * (size + 1) + following, return_inverse=True, return_counts=True)
+            first, following = np.divmod(entries, size + 1)
+            first = prefixes.take(pa.array(first))
+            following = words.vocabulary.take(pa.array(following, mask=following == size))
+            yield pa.table({"lang": pa.array([lang] * len(first), pa.string()), "prefix": first, "following": following, "n": times})
+            prefixes = pc.binary_join_element_wise(first, following, " ") if length else following
+            at, prefix, hashes = at[named], entry[named], hashes[named]
+            named = words.follows[at + length]
+            hashes[named] = words.extend(hashes[named], at[named] + length + 1)
+            named[named] = known(hashes[named])
 
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.frombuffer(common.value, np.uint8)
 
-def _fill_stripes(common):
-    """Stripes of all texts: prefix, the word after it (NULL: none or a rare one) and how often."""
+        def known(hashes: np.ndarray) -> np.ndarray:
+            bit = (hashes >> np.uint64(64 - bits)) & np.uint64(MAP_BITS - 1)
+            return (table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.frombuffer(common.value, np.uint8)
+        held = []
         for lang, words in _chunks(batches):
-            size, ids = len(words.vocabulary), words.ids
-            word_known = _known(bits, words.hashes)
-            pair_known = words.follows.copy()
-            at = np.flatnonzero(pair_known)
-            pair_known[at] = _known(bits, words.pair_hash(ids[at], ids[at + 1]))
-            # The stripe without a prefix counts the words themselves.
-            prefixes, prefix, at = pa.array([""]), np.zeros(len(ids), np.int64), np.arange(len(ids))
-            named = word_known[ids]
-            for length in range(MAX_WORDS):
-                after = at + length
-                following = np.where(named, ids[np.minimum(after, len(ids) - 1)], size)
-                entries, entry, times = np.unique(prefix * (size + 1) + following, return_inverse=True, return_counts=True)
-                first, following = np.divmod(entries, size + 1)
-                first = prefixes.take(pa.array(first))
-                following = words.vocabulary.take(pa.array(following, mask=following == size))
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(first), pa.string()), first, following, pa.array(times)], ["lang", "prefix", "following", "n"])
-                prefixes = pc.binary_join_element_wise(first, following, " ") if length else following
-                at, prefix = at[named], entry[named]
-                named = pair_known[at + length]
+            held += stripes(lang, words, known)
+            if sum(map(len, held)) >= MERGED // 4:
+                held = [_merged(held)]
+                if len(held[0]) >= MERGED // 8:
+                    yield from held.pop().to_batches()
+        if held:
+            yield from _merged(held).to_batches()
 
     return fill
 
@@ -154,8 +228,9 @@ def find_collocations(docs: DataFrame, min_count: int = 100, limit: int = 2000)
     spark = docs.sparkSession
     checkpoint_dir(spark)
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text IS NOT NULL")
-    common = spark.sparkContext.broadcast(_common_map(texts, min_count))
-    filled = texts.mapInArrow(_fill_stripes(common), "lang string, prefix string, following string, n long")
+    bits, common = _common_map(texts, min_count)
+    fill = _fill_stripes(bits, spark.sparkContext.broadcast(common))
+    filled = texts.mapInArrow(fill, "lang string, prefix string, following string, n long")
     stripes = filled.groupBy("lang", "prefix", "following").agg(F.sum("n").alias("n")).checkpoint()
 
     named = F.col("following").isNotNull()

@@ -47,8 +47,8 @@ def test_collocations_equal_plain_version(spark, monkeypatch):
     want = plain_phrases(rows, 20, 150)
     assert len(want) > 80
     assert sorted(map(tuple, find_collocations(table, 20, 150).collect())) == want
-    # A bitmap that is full lets everything through, and small chunks change nothing.
-    monkeypatch.setattr(collocations, "_common_map", lambda *_: b"\xff" * (collocations.MAP_BITS // 8))
+    # A bitmap that is full lets everything through.
+    monkeypatch.setattr(collocations, "_common_map", lambda *_: (40, b"\xff" * (collocations.MAP_BITS // 8)))
     assert sorted(map(tuple, find_collocations(table, 20, 150).collect())) == want
 
 
