@@ -37,9 +37,14 @@ def country_name(c: str | Column, names: Mapping[str, str] = COUNTRY_NAMES) -> C
     return F.coalesce(found, F.lit(UNKNOWN_COUNTRY))
 
 
+def table_names(names: Mapping[str, str] = COUNTRY_NAMES) -> list[str]:
+    """Names of the country tables."""
+    return [(TABLE_PREFIX + name).lower() for name in names.values()]
+
+
 def country_table(c: str | Column, names: Mapping[str, str] = COUNTRY_NAMES) -> Column:
     """``table_<name in lower case>`` for a routable code, NULL otherwise."""
-    tables = {code: (TABLE_PREFIX + name).lower() for code, name in names.items()}
+    tables = dict(zip(names, table_names(names)))
     return F.try_element_at(_name_map(tables), lookup_code(c))
 
 

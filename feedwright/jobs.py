@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.config import DEFAULT_AS_OF
+from feedwright.config import BUSINESS_COLUMNS, DEFAULT_AS_OF
 from feedwright.operators import cleaning, current, headers, history, incremental, routing, staging
-from feedwright.plans import load
+from feedwright.plans import corrections, load
 from feedwright.plans.store import FeedStore
 from feedwright.session import new_work_dir
 from feedwright.sources import tables
@@ -27,12 +27,13 @@ def _staging(spark: SparkSession, base: str) -> DataFrame:
     return tables.staging_rows(spark, base)
 
 
-def _store(spark: SparkSession, base: str, purpose: str) -> FeedStore:
+def _store(spark: SparkSession, base: str, purpose: str, countries: tuple[str, ...] | None = None) -> FeedStore:
     return FeedStore(
         spark,
         new_work_dir(spark, purpose),
         base_staging=tables.staging_rows(spark, base),
         base_current=tables.current_country(spark, base),
+        countries=countries,
     )
 
 
@@ -186,14 +187,8 @@ def rebuild_country_tables_rows(spark: SparkSession, base: str, as_of=DEFAULT_AS
 
 def rebuild_country_tables(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Backfill: rewrite every country table from the whole staging table."""
-    from feedwright.plans.store import LOADED
-
-    store = FeedStore(spark, new_work_dir(spark, "rebuild"))
-    store.ensure_tables()
-    attempt = store.new_attempt()
-    store.write_country_rows(rebuild_country_tables_rows(spark, base, as_of), attempt)
-    batches = [r.batch_id for r in _staging(spark, base).select("batch_id").distinct().collect()]
-    store.record(LOADED, [(b, None) for b in batches], as_of=as_of, attempt=attempt)
+    store = _store(spark, base, "rebuild")
+    corrections.rebuild_country_tables(store, as_of)
     return store.country_rows()
 
 
@@ -450,6 +445,85 @@ def write_clean_feed_files(spark: SparkSession, base: str) -> DataFrame:
     return text_feed.read_clean_feed(spark, out)
 
 
+# -- corrections and other forms of the load ---------------------------------------------
+
+
+def withdraw_feed_batch(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, batch: int | None = None) -> DataFrame:
+    """Run the whole feed load, take one batch back out, and return the summary without it.
+
+    By default the last batch that staged a row goes; without one, nothing is withdrawn.
+    """
+    store = _store(spark, base, "withdraw")
+    load.run_feed(store, *_feed(spark, base), as_of)
+    if batch is None:
+        batch = store.staged().agg(F.max("batch_id")).first()[0]
+    if batch is not None:
+        corrections.withdraw_batch(store, batch)
+    return store.current()
+
+
+def salvage_rejected_batches(spark: SparkSession, base: str) -> DataFrame:
+    """Stage the feed, then the good lines of rejected batches; returns what became of each of their lines."""
+    store = _store(spark, base, "salvage")
+    files, lines = _feed(spark, base)
+    load.stage_batches(store, files, lines, load.new_feed_batches(store, files))
+    return corrections.salvage_rejected(store, files, lines)
+
+
+def strict_feed_load(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Run the feed load up to the first bad batch and report on all batches."""
+    store = _store(spark, base, "strict")
+    files, lines = _feed(spark, base)
+    try:
+        corrections.run_feed_strict(store, files, lines, as_of)
+        stopped = None
+    except corrections.BadBatch as bad:
+        stopped = bad
+    return corrections.strict_report(store, files, stopped)
+
+
+def load_allowed_countries(
+    spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, allowed=("USA", "AU", "PHL", "CAN", "IND"), opened: str = "UK"
+) -> DataFrame:
+    """Run the feed load with tables for the allowed countries only, then open one more; returns all country rows."""
+    store = _store(spark, base, "allowed", countries=tuple(allowed))
+    load.run_feed(store, *_feed(spark, base), as_of)
+    corrections.open_country(store, opened, as_of)
+    return store.country_rows()
+
+
+def monthly_country_census(spark: SparkSession, base: str) -> DataFrame:
+    """Per month and country: customers gained as new, moved in, moved out, and living there."""
+    return history.monthly_country_census(_staging(spark, base))
+
+
+def customer_master_records(spark: SparkSession, base: str) -> DataFrame:
+    """One record per person; the table from customer ids to persons is written beside the job's state."""
+    from feedwright.operators import identity
+
+    path = f"{new_work_dir(spark, 'master')}/clusters"
+    identity.identity_resolution(_staging(spark, base)).write.parquet(path)
+    return identity.master_records(_staging(spark, base), spark.read.parquet(path))
+
+
+def database_load_files(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Export staging, country tables and summary for a database's bulk load; returns the files read back."""
+    from feedwright.sources import database_files
+
+    out = new_work_dir(spark, "database-files")
+    rows = rebuild_country_tables_rows(spark, base, as_of)
+    database_files.write_load_files(_staging(spark, base), rows, tables.current_country(spark, base), out)
+    names = ["batch_id", *BUSINESS_COLUMNS, "processed", "age", "days_since_last_consulted"]
+    kinds = {f.name: f.dataType for f in [*_staging(spark, base).schema, *rows.schema]}
+    back = None
+    for name, table in database_files.read_load_files(spark, out).items():
+        columns = [(F.col(c) if c in table.columns else F.lit(None)).cast(kinds[c]).alias(c) for c in names]
+        key = F.col("id" if "id" in table.columns else "customer_id").cast("string").alias("row_key")
+        part = table.select(F.lit(name).alias("table_name"), key, *columns)
+        back = part if back is None else back.unionByName(part)
+    return back
+
+
 def load_ledger(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Run the whole feed load, then report per batch what was staged and loaded, and when."""
     store = _store(spark, base, "ledger")

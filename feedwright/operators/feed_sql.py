@@ -330,25 +330,12 @@ SELECT file_id, row_number() OVER (PARTITION BY file_id ORDER BY line_no) AS row
 FROM clean"""
 )
 
-# Lines as written to text files: non-NULL cells joined by "|", then read by position.
-_WRITTEN_CELLS = "list_filter([" + ", ".join(f"l.{c}" for c in _CELLS) + "], lambda x: x IS NOT NULL)"
-
 READ_FEED_FILES = (
     "WITH"
     + _STATUS_CTES
-    + f""",
-w AS (
-  SELECT l.file_id, l.line_no, starts_with(st.header_line, '|H|') AS env, {_WRITTEN_CELLS} AS cells
-  FROM feed_lines l JOIN st USING (file_id) WHERE st.readable
-),
-p AS (
-  SELECT file_id, line_no, """
-    + ",\n    ".join(f"CASE WHEN env THEN cells[{i + 3}] ELSE cells[{i + 1}] END AS {c}" for i, c in enumerate(BUSINESS_COLUMNS))
     + """
-  FROM w
-)
-SELECT file_id, line_no, """
-    + ", ".join(f"{cell_sql(c)} AS {c}" for c in BUSINESS_COLUMNS)
+SELECT l.file_id, l.line_no, """
+    + ", ".join(f"{cell_sql('l.' + c)} AS {c}" for c in BUSINESS_COLUMNS)
     + """
-FROM p"""
+FROM feed_lines l JOIN st USING (file_id) WHERE st.readable"""
 )

@@ -272,3 +272,33 @@ def id_variants(staging: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list("customer_id")).alias("variants"), F.sum("_n").alias("records"))
         .where(F.size("variants") >= 2)
     )
+
+
+def monthly_country_census(staging: DataFrame) -> DataFrame:
+    """How many customers each country has at the end of a month, and who came and went.
+
+    A customer lives in the country of the latest consultation up to then, ties going
+    to the later arrival. Only months in which a country gains or loses someone have
+    a row; ``residents`` runs on in between. Each customer is reduced to the months
+    with a consultation and then to the moves among them, so months are never filled
+    in per customer.
+    """
+    dated = staging.where(F.col("last_consulted_date").isNotNull() & F.col("country").isNotNull()).select(
+        "customer_id", F.trunc("last_consulted_date", "month").alias("month"),
+        F.struct("last_consulted_date", "id", rtrim_spaces(F.col("country")).alias("country")).alias("seen"),
+    )
+    last = dated.groupBy("customer_id", "month").agg(F.max("seen")["country"].alias("country"))
+    before = F.lag("country").over(Window.partitionBy("customer_id").orderBy("month"))
+    moves = last.withColumn("before", before).where("before IS NULL OR before != country")
+    event = lambda country, new, came, left: F.struct(
+        F.col(country).alias("country"), *(F.lit(n).cast("long").alias(c) for c, n in (("new", new), ("came", came), ("gone", left)))
+    )
+    events = F.when(F.col("before").isNull(), F.array(event("country", 1, 0, 0))).otherwise(
+        F.array(event("country", 0, 1, 0), event("before", 0, 0, 1))
+    )
+    counts = moves.select("month", F.explode(events).alias("e")).groupBy("month", "e.country").agg(
+        F.sum("e.new").alias("new_customers"), F.sum("e.came").alias("moved_in"), F.sum("e.gone").alias("moved_out")
+    )
+    so_far = Window.partitionBy("country").orderBy("month")
+    change = F.col("new_customers") + F.col("moved_in") - F.col("moved_out")
+    return counts.select("month", "country", "new_customers", "moved_in", "moved_out", F.sum(change).over(so_far).alias("residents"))

@@ -16,12 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.config import DEFAULT_AS_OF
+from feedwright.functions.countries import table_names
 from feedwright.operators.cleaning import classify_lines
 from feedwright.operators.current import latest_per_customer, rankable, upsert
 from feedwright.operators.headers import file_status
 from feedwright.operators.routing import route_rows
 from feedwright.operators.staging import line_blocks, readable_blocks, stage_classified, verdict_from_blocks
 from feedwright.plans.store import LOADED, STAGED, FeedStore
+from feedwright.session import join_path
+from feedwright.sources.text_feed import read_feed_folder
 
 
 def new_feed_batches(store: FeedStore, files: DataFrame) -> list[int]:
@@ -60,7 +63,8 @@ def stage_batches(store: FeedStore, files: DataFrame, lines: DataFrame, batch_id
     ).withColumn("processed", F.lit(False))
     attempt = store.new_attempt()
     store.write_staged(staged, attempt)
-    store.ensure_country_tables(sorted({t for r in verdict if r.stageable for t in (r.country_tables or [])}))
+    wanted = {t for r in verdict if r.stageable for t in (r.country_tables or [])}
+    store.ensure_country_tables(sorted(wanted & set(table_names(store.country_names()))))
     counts = {r.batch_id: (r.clean_rows if r.stageable else 0) for r in verdict}
     store.record(STAGED, [(b, counts.get(b, 0)) for b in batch_ids], attempt=attempt)
     for cached in (raw_blocks, status):
@@ -68,6 +72,14 @@ def stage_batches(store: FeedStore, files: DataFrame, lines: DataFrame, batch_id
     return store.staged().where(F.col("batch_id").isin(batch_ids))
 
 
+def merge_pending(current: DataFrame, pending: DataFrame, policy: str, run_key: Column | None) -> DataFrame:
+    """The summary after ``pending`` rows are merged into it, in the order of their runs if there are several."""
+    order = [F.col("last_consulted_date"), F.col("id")]
+    if run_key is not None:
+        order = [run_key, *order] if policy == "overwrite" else [order[0], run_key, order[1]]
+    return upsert(current, latest_per_customer(rankable(pending), order), policy)
+
+
 class LoadRun:
     """One load of every pending staging row, in three ordered steps.
 
@@ -97,18 +109,14 @@ class LoadRun:
         self.attempt = store.new_attempt()
 
     def merged_summary(self) -> DataFrame:
-        order = [F.col("last_consulted_date"), F.col("id")]
-        if self.run_key is not None:
-            order = [self.run_key, *order] if self.policy == "overwrite" else [order[0], self.run_key, order[1]]
-        latest = latest_per_customer(rankable(self.pending), order)
-        return upsert(self.store.current(), latest, self.policy)
+        return merge_pending(self.store.current(), self.pending, self.policy, self.run_key)
 
     def write_summary(self) -> str:
         self.snapshot = self.store.write_snapshot(self.merged_summary())
         return self.snapshot
 
     def routed(self) -> DataFrame:
-        return route_rows(self.pending, self.as_of)
+        return route_rows(self.pending, self.as_of, self.store.country_names())
 
     def write_country_rows(self) -> None:
         if self.batch_ids:
@@ -118,7 +126,8 @@ class LoadRun:
         if self.snapshot is None:
             raise RuntimeError("the summary snapshot must be written before rows are marked processed")
         self.store.record(
-            LOADED, [(b, None) for b in self.batch_ids], snapshot=self.snapshot, as_of=self.as_of, attempt=self.attempt
+            LOADED, [(b, None) for b in self.batch_ids], snapshot=self.snapshot, as_of=self.as_of, attempt=self.attempt,
+            policy=self.policy, by_batch=self.run_key is not None,
         )
 
     def run(self) -> None:
@@ -171,6 +180,18 @@ def run_feed(
     return load_pending(store, as_of, policy, per_batch_runs=True)
 
 
+def run_text_feed(store: FeedStore, folder: str, as_of=DEFAULT_AS_OF, policy: str = "overwrite") -> LoadRun:
+    """Load a folder of delivered text files, one folder per batch and file (see :func:`read_feed_folder`).
+
+    The files are parsed once, into the store's ``parsed`` folder.
+    """
+    files, lines = read_feed_folder(store.spark, folder)
+    parsed = join_path(store.root, "parsed", store.new_attempt())
+    for name, table in (("files", files), ("lines", lines)):
+        table.write.parquet(join_path(parsed, name))
+    return run_feed(store, *(store.spark.read.parquet(join_path(parsed, name)) for name in ("files", "lines")), as_of, policy)
+
+
 def run_feed_per_batch(
     store: FeedStore, files: DataFrame, lines: DataFrame, as_of=DEFAULT_AS_OF, policy: str = "overwrite"
 ) -> None:

@@ -14,7 +14,7 @@ duplicating rows. The store may sit on top of base tables kept elsewhere (the
 staging table and summary as earlier runs left them); they are read, never
 written. Parquet has no in-place update, so the "processed" flag is derived: a
 row is processed when its base flag says so or its batch has a ``loaded``
-ledger entry. The summary table is replaced by writing a new snapshot and then
+ledger entry. A withdrawn batch keeps its folders, which no reader looks at. The summary table is replaced by writing a new snapshot and then
 naming it in the ledger, so a reader never sees a half-written table.
 """
 
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedwright.config import BUSINESS_COLUMNS
+from feedwright.config import BUSINESS_COLUMNS, COUNTRY_NAMES
 from feedwright.operators.current import CURRENT_COLUMNS
 from feedwright.session import exists, join_path, mkdirs
 
@@ -80,6 +80,9 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField("snapshot", T.StringType()),
         T.StructField("as_of", T.DateType()),
         T.StructField("attempt", T.StringType()),
+        T.StructField("policy", T.StringType()),
+        T.StructField("by_batch", T.BooleanType()),
+        T.StructField("country", T.StringType()),
     ]
 )
 
@@ -87,6 +90,14 @@ ATTEMPT = T.StructField("attempt", T.StringType())
 
 STAGED = "staged"
 LOADED = "loaded"
+#: A batch taken back out after it was loaded.
+WITHDRAWN = "withdrawn"
+#: Lines of a rejected batch that were staged after all.
+SALVAGED = "salvaged"
+#: A country whose table was created later and filled from all of staging.
+OPENED = "opened"
+#: All country tables written anew.
+REBUILT = "rebuilt"
 
 
 class FeedStore:
@@ -98,11 +109,14 @@ class FeedStore:
         root: str,
         base_staging: DataFrame | None = None,
         base_current: DataFrame | None = None,
+        countries: tuple[str, ...] | None = None,
     ):
+        """``countries``: codes that get a table; all known ones by default. See :meth:`country_names`."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.base_staging = base_staging
         self.base_current = base_current
+        self._countries = countries
         self._entries: list | None = None
 
     # -- paths -------------------------------------------------------------
@@ -162,8 +176,16 @@ class FeedStore:
         """Batch ids with a ledger entry of this kind."""
         return {r.batch_id for r in self.entries() if r.kind == kind}
 
+    def country_names(self) -> dict[str, str]:
+        """Codes and names of the countries that have a table, those opened later included."""
+        if self._countries is None:
+            return dict(COUNTRY_NAMES)
+        opened = {r.country for r in self.entries() if r.kind == OPENED}
+        return {code: name for code, name in COUNTRY_NAMES.items() if code in self._countries or code in opened}
+
     def record(
-        self, kind: str, entries: list[tuple[int, int | None]], snapshot=None, as_of=None, attempt: str | None = None
+        self, kind: str, entries: list[tuple[int | None, int | None]], snapshot=None, as_of=None, attempt: str | None = None,
+        policy: str | None = None, by_batch: bool | None = None, country: str | None = None,
     ) -> None:
         """Append one ledger file holding all entries of one finished step."""
         if not entries:
@@ -171,7 +193,8 @@ class FeedStore:
         seq = time.time_ns()
         if isinstance(as_of, str):
             as_of = _dt.date.fromisoformat(as_of)
-        rows = [(seq, kind, int(b), None if n is None else int(n), snapshot, as_of, attempt) for b, n in entries]
+        rest = (snapshot, as_of, attempt, policy, by_batch, country)
+        rows = [(seq, kind, *(None if n is None else int(n) for n in entry), *rest) for entry in entries]
         self.spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.ledger_dir)
         self._entries = None
 
@@ -180,23 +203,40 @@ class FeedStore:
         """A fresh attempt name; names sort in creation order."""
         return f"t{time.time_ns():020d}{uuid.uuid4().hex[:6]}"
 
-    def committed(self, kind: str) -> list[str]:
-        """Attempts named by ledger entries of this kind (small: one per step)."""
-        return sorted({r.attempt for r in self.entries() if r.kind == kind and r.attempt is not None})
+    def committed(self, *kinds: str) -> list[str]:
+        """Attempts named by ledger entries of these kinds (small: one per step)."""
+        return sorted({r.attempt for r in self.entries() if r.kind in kinds and r.attempt is not None})
+
+    def _country_rows(self, path: str, schema: T.StructType) -> DataFrame:
+        """Country rows of all finished steps; the last rebuild stands for everything before it."""
+        rebuilt = max((r for r in self.entries() if r.kind == REBUILT), key=lambda r: r.seq, default=None)
+        since = [r for r in self.entries() if r.kind in (LOADED, OPENED) and (rebuilt is None or r.seq > rebuilt.seq)]
+        attempts = sorted({r.attempt for r in since if r.attempt is not None} | ({rebuilt.attempt} if rebuilt else set()))
+        rows = self._committed_rows(path, T.StructType([*schema.fields, ATTEMPT]), attempts)
+        if rebuilt is not None:
+            # The rebuild also took rows that were still pending; their own load replaces them.
+            later = sorted({r.batch_id for r in since if r.kind == LOADED})
+            rows = rows.where((F.col("attempt") != rebuilt.attempt) | ~F.col("batch_id").isin(later)) if later else rows
+        return rows.select(*schema.names)
 
     # -- reads ---------------------------------------------------------------
-    def _committed_rows(self, path: str, schema: T.StructType, kind: str) -> DataFrame:
-        attempts = self.committed(kind)
+    def _committed_rows(self, path: str, schema: T.StructType, attempts: list[str], withdrawn: bool = False) -> DataFrame:
         if not attempts or not exists(self.spark, path):
             return self._empty(schema)
-        full = T.StructType(list(schema.fields) + [ATTEMPT])
+        full = schema if ATTEMPT.name in schema.names else T.StructType([*schema.fields, ATTEMPT])
         # The attempt is a partition column: the filter prunes folders, not rows.
         rows = self.spark.read.schema(full).parquet(path).where(F.col("attempt").isin(attempts))
+        if not withdrawn:
+            rows = self._without_withdrawn(rows)
         return rows.select(*schema.names)
 
-    def staged(self) -> DataFrame:
+    def _without_withdrawn(self, rows: DataFrame) -> DataFrame:
+        gone = sorted(self.batches(WITHDRAWN))
+        return rows.where(~F.col("batch_id").isin(gone)) if gone else rows
+
+    def staged(self, withdrawn: bool = False) -> DataFrame:
         """Rows this store staged (not the base table), from committed attempts only."""
-        return self._committed_rows(self.staging_dir, STAGING_SCHEMA, STAGED)
+        return self._committed_rows(self.staging_dir, STAGING_SCHEMA, self.committed(STAGED, SALVAGED), withdrawn)
 
     def staging(self) -> DataFrame:
         """The whole staging table, base rows first, with the derived processed flag."""
@@ -217,25 +257,27 @@ class FeedStore:
         return own
 
     def max_staged_id(self, exclude: list[int] | None = None) -> int:
-        """Largest arrival id in staging (0 when empty), ignoring the ``exclude`` batches.
+        """Largest arrival id ever given out (0 for none), ignoring the ``exclude`` batches.
 
         Excluding the batches about to be (re)staged makes a repeated staging of
         an interrupted batch give the same ids again.
         """
-        rows = self.staging()
+        rows = self.staged(withdrawn=True).select("id", "batch_id")
+        if self.base_staging is not None:
+            rows = rows.unionByName(self.base_staging.select("id", "batch_id"))
         if exclude:
             rows = rows.where(~F.col("batch_id").isin(exclude))
         row = rows.agg(F.max("id").alias("m")).collect()[0]
         return int(row.m or 0)
 
-    def snapshot_name(self) -> str | None:
-        """Snapshot named by the latest ``loaded`` ledger entry."""
-        named = [r for r in self.entries() if r.kind == LOADED and r.snapshot is not None]
+    def snapshot_name(self, before: int | None = None) -> str | None:
+        """The newest snapshot the ledger names, or the newest from before an entry's ``seq``."""
+        named = [r for r in self.entries() if r.snapshot is not None and (before is None or r.seq < before)]
         return max(named, key=lambda r: r.seq).snapshot if named else None
 
-    def current(self) -> DataFrame:
-        """The summary table as the last finished load left it."""
-        name = self.snapshot_name()
+    def current(self, before: int | None = None) -> DataFrame:
+        """The summary table as the last finished step left it, or as it was before an entry's ``seq``."""
+        name = self.snapshot_name(before)
         if name is not None:
             return self.spark.read.schema(CURRENT_SCHEMA).parquet(join_path(self.current_dir, name))
         if self.base_current is not None:
@@ -244,12 +286,12 @@ class FeedStore:
 
     def country_rows(self) -> DataFrame:
         """All country tables' rows from committed loads."""
-        return self._committed_rows(self.country_dir, COUNTRY_ROW_SCHEMA, LOADED)
+        return self._country_rows(self.country_dir, COUNTRY_ROW_SCHEMA)
 
     def country_table(self, table: str) -> DataFrame:
         """One country table read on its own from its folder."""
         schema = T.StructType([f for f in COUNTRY_ROW_SCHEMA.fields if f.name != "country_table"])
-        return self._committed_rows(self.country_table_dir(table), schema, LOADED)
+        return self._country_rows(self.country_table_dir(table), schema)
 
     # -- writes --------------------------------------------------------------
     def write_staged(self, rows: DataFrame, attempt: str) -> None:

@@ -10,14 +10,13 @@ split's first row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedwright.config import BUSINESS_COLUMNS, NULL_WORDS, REQUIRED_HEADER
 
 
-
 def _csv(spark: SparkSession, paths, header: bool, schema: T.StructType) -> DataFrame:
     return (
         spark.read.schema(schema)
@@ -58,8 +57,13 @@ def with_positions(raw: DataFrame, name: str = "row_no") -> DataFrame:
     )
 
 
-# A pipe that is not inside a quoted cell: an even number of quotes follows it.
-_CELL_SPLIT = r'\|(?=(?:[^"]*"[^"]*")*[^"]*$)'
+#: A cell with the pipe before it. Only a cell that starts with a quote is quoted, up to a quote before a pipe or the end.
+_CELL = r'\|("[^"]*+(?:""[^"]*+)*+"(?=\||\z)|[^|]*+)'
+
+
+def split_cells(line: Column) -> Column:
+    """The cells of a line exactly as written; pipes within quoted cells do not split."""
+    return F.regexp_extract_all(F.concat(F.lit("|"), line), F.lit(_CELL), F.lit(1))
 
 
 def read_feed_text(spark: SparkSession, paths) -> tuple[DataFrame, DataFrame]:
@@ -69,35 +73,44 @@ def read_feed_text(spark: SparkSession, paths) -> tuple[DataFrame, DataFrame]:
     (``file_path``, ``header_line`` verbatim); ``lines`` has one row per data
     line (``file_path``, ``line_no`` with the header as line 1, ``lead``,
     ``marker``, the ten named cells, ``extra``) in the layout of the stored
-    feed tables. Lines are cut at pipes outside quoted cells; a file whose
-    header starts with an empty cell and ``H`` carries the envelope cells.
+    feed tables. A header that starts with an empty cell, an ``H`` or both
+    announces these envelope cells for all lines. Cells a line does not have are
+    NULL.
     """
-    rows = with_positions(spark.read.text(paths), "line_no")
+    rows = with_positions(spark.read.option("lineSep", "\n").text(paths), "line_no")
     head = rows.where(F.col("line_no") == 1).select("file_path", F.col("value").alias("header_line"))
-    data = rows.where(F.col("line_no") > 1).join(
-        head.select("file_path", F.col("header_line").startswith("|H|").alias("_env")), "file_path"
-    )
-    cells = F.split(F.col("value"), _CELL_SPLIT, -1)
-    env = F.col("_env")
-
-    def cell(i: int):
-        return F.get(cells, i)
-
-    def rest(start: int):
-        tail = F.slice(cells, start + 1, F.greatest(F.size(cells) - start, F.lit(1)))
-        return F.when(F.size(cells) > start, F.array_join(tail, "|"))
-
+    has_lead = F.col("header_line").startswith("|")
+    has_marker = F.split(F.col("header_line"), r"\|", -1)[has_lead.cast("int")] == "H"
+    envelope = head.select("file_path", has_lead.cast("int").alias("_lead"), F.coalesce(has_marker, F.lit(False)).cast("int").alias("_marker"))
+    data = rows.where(F.col("line_no") > 1).withColumn("_cells", split_cells(F.col("value"))).join(envelope, "file_path")
+    first = F.col("_lead") + F.col("_marker")
+    beyond = first + len(BUSINESS_COLUMNS)
+    rest = F.slice("_cells", beyond + 1, F.greatest(F.size("_cells") - beyond, F.lit(1)))
     lines = data.select(
         "file_path",
         "line_no",
-        F.when(env, cell(0)).alias("lead"),
-        F.when(env, cell(1)).alias("marker"),
-        *[F.when(env, cell(i + 2)).otherwise(cell(i)).alias(name) for i, name in enumerate(BUSINESS_COLUMNS)],
-        F.when(env, rest(12)).otherwise(rest(10)).alias("extra"),
+        F.when(F.col("_lead") == 1, F.get("_cells", F.lit(0))).alias("lead"),
+        F.when(F.col("_marker") == 1, F.get("_cells", F.col("_lead"))).alias("marker"),
+        *[F.get("_cells", first + i).alias(name) for i, name in enumerate(BUSINESS_COLUMNS)],
+        F.when(F.size("_cells") > beyond, F.array_join(rest, "|")).alias("extra"),
     )
     return head, lines
 
 
+def read_feed_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The ``feed_files`` and ``feed_lines`` tables of text files below ``batch_id=<id>/file_id=<id>/``.
+
+    Empty files are listed too, without a header. Times of arrival are those of the files.
+    """
+    ids = [F.regexp_extract("file_path", rf"{name}=(-?[0-9]+)", 1).cast("long").alias(name) for name in ("file_id", "batch_id")]
+    found = f"{folder.rstrip('/')}/batch_id=*/file_id=*"
+    heads, lines = read_feed_text(spark, found)
+    listed = spark.read.format("binaryFile").load(found).select(F.col("path").alias("file_path"), F.col("modificationTime").alias("received_at"))
+    heads = heads.select(ids[0], "header_line")
+    files = listed.select(*ids, "file_path", "received_at").join(heads, "file_id", "left")
+    return files, lines.select(ids[0], *[c for c in lines.columns if c != "file_path"])
+
+
 def read_feed_files(spark: SparkSession, paths, null_words=NULL_WORDS) -> DataFrame:
     """Records of readable feed files: ten text cells, null words as NULL, envelope dropped.
 
