@@ -211,7 +211,7 @@ def _in_blocks(chosen: DataFrame, texts: DataFrame, groups: DataFrame, read: Dat
     members = chosen.select("text_id", "text_key", "n_words", "signature").join(groups, "text_id")
     sizes = members.groupBy("component").agg(
         F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("n_words") / BLOCK_WORDS)).cast("int").alias("blocks")
-    )
+    ).checkpoint()  # so that Spark can split a very large group in the join
     wanted = members.join(sizes, "component").join(texts.select("text_key", "copies"), "text_key")
     words = read.select(F.col("doc_id").alias("text_id"), F.md5("text").alias("text_key"), "text").join(
         members.select("text_id", "text_key"), ["text_id", "text_key"], "left_semi"

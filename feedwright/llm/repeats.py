@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwright.session import checkpoint_dir
@@ -201,14 +201,15 @@ def _batch(key: int, **columns: np.ndarray | list[bytes]) -> pa.RecordBatch:
 
 def _sort_out(found: DataFrame, common: str, kind: str, *more: str) -> tuple[DataFrame, DataFrame]:
     """Spans of a ``kind`` that repeats, and one span of each kind where a lone one shares its ``common`` bytes with other kinds."""
-    again = found.groupBy(common).agg(F.sum("times").alias("n")).where("n > 1").select(common)
-    # Grouped by kind alone, so that a join on very common bytes can still be split.
+    # Grouped by kind first: copies of a very common passage are one row before their bytes are compared.
     same = [F.any_value(c).alias(c) for c in (common, *more)]
     speaker = F.min(F.struct("key", "start", "end")).alias("speaker")
-    kinds = found.join(again, common).groupBy(kind).agg(F.sum("times").alias("times"), speaker, *same).checkpoint()
+    beside = Window.partitionBy(common)
+    kinds = found.groupBy(kind).agg(F.sum("times").alias("times"), speaker, *same)
+    kinds = kinds.withColumn("fewest", F.min("times").over(beside)).withColumn("kinds", F.count(F.lit(1)).over(beside))
+    kinds = kinds.where("times > 1 OR kinds > 1").checkpoint()
     whole = found.select(kind, "key", "start", "end").join(kinds.where("times > 1").select(kind), kind).drop(kind)
-    mixed = kinds.groupBy(common).agg(F.min("times").alias("fewest"), F.count(F.lit(1)).alias("kinds")).where("fewest = 1 AND kinds > 1")
-    unclear = kinds.join(mixed.select(common), common).select(common, kind, *more, F.least("times", F.lit(2)).alias("times"), "speaker.*")
+    unclear = kinds.where("fewest = 1 AND kinds > 1").select(common, kind, *more, F.least("times", F.lit(2)).alias("times"), "speaker.*")
     return whole, unclear
 
 

@@ -4,7 +4,8 @@ Mentions of e-mail and network addresses, phone, card and identity numbers,
 names after a title, and credentials are found by one pattern. Every different
 entity gets one surrogate, derived with a secret key: the same person or number
 reads the same everywhere, two never become one, and no surrogate is an entity
-that really occurs. Surrogates keep what a text model learns from: punctuation
+that really occurs. Surnames and given names are entities of their own, so a full
+name, the surname alone and an initial with the surname still point to one person. Surrogates keep what a text model learns from: punctuation
 and length of numbers, valid card digits, gender and script of names.
 
 All steps are DataFrame operations with built-in functions.
@@ -12,6 +13,8 @@ All steps are DataFrame operations with built-in functions.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,12 +27,15 @@ TITLES = {
     ("male", "cyrillic"): ("господин", "Господин"),
     ("female", "cyrillic"): ("госпожа", "Госпожа"),
 }
-GIVEN_NAMES = {
-    ("male", "latin"): ("Adrian", "Bruno", "Daniel", "Emil", "Felix", "Gabriel", "Hugo", "Leon", "Martin", "Oscar"),
-    ("female", "latin"): ("Alma", "Clara", "Diana", "Elena", "Flora", "Irene", "Julia", "Laura", "Nora", "Sofia"),
-    ("male", "cyrillic"): ("Антон", "Борис", "Виктор", "Егор", "Иван", "Кирилл", "Максим", "Олег", "Павел", "Роман"),
-    ("female", "cyrillic"): ("Алина", "Вера", "Дарья", "Елена", "Инна", "Ксения", "Марина", "Нина", "Ольга", "Юлия"),
+#: What follows the first letter of a given name.
+GIVEN_ENDINGS = {
+    ("male", "latin"): ("adrik", "elmar", "ivan", "ober", "ulian", "enno", "arlo", "odric"),
+    ("female", "latin"): ("adia", "elina", "isara", "ola", "unika", "enna", "aria", "orina"),
+    ("male", "cyrillic"): ("адим", "елар", "имир", "олан", "устин", "арт", "ерон", "авел"),
+    ("female", "cyrillic"): ("адина", "елара", "имира", "олана", "устина", "арта", "ерона", "авела"),
 }
+#: Letters that initials and given names start with. The key moves each to another one.
+INITIALS = {"latin": "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "cyrillic": "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ"}
 SYLLABLES = {
     "latin": ("bar", "den", "fal", "gor", "hel", "kam", "lin", "mar", "nov", "pel", "ros", "sel", "tor", "var", "wen", "zan"),
     "cyrillic": ("бар", "вел", "гор", "дан", "зар", "кам", "лев", "мар", "нов", "пол", "рос", "сав", "тор", "фед", "чер", "шан"),
@@ -71,17 +77,45 @@ def _kind(mention: Column) -> Column:
     return out.otherwise("secret")
 
 
+#: The last word of a name with the particles before it.
+_SURNAME = r"(?:^|[ .])((?:(?:van|von|der|den|ter|zu|de|del|della|di|da|dos|du|la|le|bin|ibn|al)[ -]|[dl]['’])*+[^ .]+)$"
+
+
+def _parts(kind: Column, mention: Column) -> Column:
+    """``kind, entity`` of each part of a mention: given names, initials and surname of a name, all else as a whole."""
+    name = F.regexp_replace(mention, rf"^({_TITLE})\.? ", "")
+    surname = F.regexp_extract(name, _SURNAME, 1)
+    given = F.array_remove(F.split(F.substr(name, F.lit(1), F.length(name) - F.length(surname)), r" |(?<=\.)(?=\p{Lu}\p{Ll})"), "")
+    script = F.substring_index(kind, " ", -1)
+    part = lambda kind, entity: F.struct(kind.alias("kind"), entity.alias("entity"))
+    is_initial = lambda w: w.contains(".") | (F.length(w) == 1)
+    before = F.transform(given, lambda w: F.when(is_initial(w), part(F.concat(F.lit("initial "), script), w)).otherwise(
+        part(F.concat(F.lit("given "), kind), F.lower(w))
+    ))
+    is_name = kind.rlike("^(fe)?male ")
+    return F.when(is_name, F.concat(before, F.array(part(F.concat(F.lit("surname "), script), F.lower(surname))))).otherwise(
+        F.array(part(kind, _entity(kind, mention)))
+    )
+
+
 def _entity(kind: Column, mention: Column) -> Column:
-    """What all spellings of one entity share: digits of numbers, lower-case e-mail, a name without its title."""
+    """What all spellings of one entity share: digits of numbers, without the country code of a phone, and lower-case e-mail."""
+    digits = F.regexp_replace(mention, r"\D", "")
     return (
-        F.when(kind.isin("phone", "card", "identity"), F.regexp_replace(mention, r"\D", ""))
+        F.when(kind == "phone", F.right(digits, F.lit(10)))
+        .when(kind.isin("card", "identity"), digits)
         .when(kind == "email", F.lower(mention))
         .when(kind == "address", mention)
-        .when(kind == "secret", F.regexp_replace(mention, f"^{_CREDENTIAL}", ""))
-        .otherwise(F.lower(F.regexp_replace(mention, rf"^({_TITLE})\.? ", "")))
+        .otherwise(F.regexp_replace(mention, f"^{_CREDENTIAL}", ""))
     )
 
 
+def _moved_initials(key: str, script: str) -> str:
+    letters = INITIALS[script]
+    shift = hashlib.sha256(f"{key}\x1f{script}".encode()).digest()[0] % (len(letters) - 1) + 1
+    return letters[shift:] + letters[:shift]
+
+
 def _luhn(digits: Column) -> Column:
     """Check digit that makes a card number of ``digits`` and itself valid."""
     each = F.transform(F.split(F.reverse(digits), ""), lambda d, i: d.cast("int") * F.when(i % 2 == 0, 2).otherwise(1))
@@ -108,10 +142,15 @@ def _surrogate(key: str) -> Column:
     card = F.substr(number, F.lit(1), F.length("entity") - 1)
     out = out.when(F.col("kind") == "address", octets).when(F.col("kind") == "card", F.concat(card, _luhn(card)))
     out = out.when(F.col("kind").isin("phone", "identity"), number).when(F.col("kind") == "secret", F.concat(like(F.col("entity")), more))
-    for (gender, script), given in GIVEN_NAMES.items():
-        parts = F.transform(F.sequence(F.lit(1), F.col("attempt") + 3), lambda i: one_of(SYLLABLES[script], i))
-        name = F.concat_ws(" ", F.when(F.col("entity").contains(" "), one_of(given, F.lit(0))), F.initcap(F.array_join(parts, "")))
-        out = out.when(F.col("kind") == f"{gender} {script}", name)
+    for script, syllables in SYLLABLES.items():
+        parts = F.transform(F.sequence(F.lit(1), F.col("attempt") + 3), lambda i: one_of(syllables, i))
+        out = out.when(F.col("kind") == f"surname {script}", F.initcap(F.array_join(parts, "")))
+    for (gender, script), endings in GIVEN_ENDINGS.items():
+        initial = F.upper(first)
+        moved = F.when(F.lit(INITIALS[script]).contains(initial), F.translate(initial, INITIALS[script], _moved_initials(key, script)))
+        parts = F.transform(F.sequence(F.lit(1), F.col("attempt") + 1), lambda i: F.when(i == 1, one_of(endings, i)).otherwise(one_of(SYLLABLES[script], i)))
+        name = F.concat(F.coalesce(moved, pick(INITIALS[script], F.lit(0))), F.array_join(F.reverse(parts), ""))
+        out = out.when(F.col("kind") == f"given {gender} {script}", F.initcap(name))
     return out
 
 
@@ -120,9 +159,9 @@ def surrogate_table(mentions: DataFrame, key: str) -> DataFrame:
 
     Each round derives surrogates for the entities that have none, and gives
     back those that another entity has or that occur as entities themselves.
-    Names are compared by surname, over both genders of a script.
+    Given names are compared over both genders of a script.
     """
-    compared = lambda name: (F.regexp_replace("kind", "^(fe)?male ", "").alias("among"), F.lower(F.substring_index(name, " ", -1)).alias("compared"))
+    compared = lambda name: (F.regexp_replace("kind", " (fe)?male ", " ").alias("among"), F.lower(name).alias("compared"))
     checkpoint_dir(mentions.sparkSession)
     entities = mentions.select("kind", "entity").distinct().withColumn("attempt", F.lit(0)).checkpoint()
     taken = entities.select(*compared("entity")).distinct().withColumn("real", F.lit(True))
@@ -142,8 +181,10 @@ def surrogate_table(mentions: DataFrame, key: str) -> DataFrame:
 
 def _render(mention: Column, kind: Column, surrogate: Column) -> Column:
     """The surrogate in the mention's own spelling."""
-    digits_before = lambda i: F.length(F.regexp_replace(F.substr(mention, F.lit(1), i + 1), r"\D", ""))
-    spelled = F.transform(F.split(mention, ""), lambda c, i: F.when(c.rlike("[0-9]"), F.substr(surrogate, digits_before(i), F.lit(1))).otherwise(c))
+    # A country code, which the surrogate lacks, stays.
+    code = F.length(F.regexp_replace(mention, r"\D", "")) - F.length(surrogate)
+    place = lambda i: F.length(F.regexp_replace(F.substr(mention, F.lit(1), i + 1), r"\D", "")) - code
+    spelled = F.transform(F.split(mention, ""), lambda c, i: F.when(c.rlike("[0-9]") & (place(i) > 0), F.substr(surrogate, place(i), F.lit(1))).otherwise(c))
     before = F.regexp_extract(mention, rf"^(?:(?:{_TITLE})\.? |{_CREDENTIAL})", 0)
     return F.when(kind.isin("phone", "card", "identity"), F.array_join(spelled, "")).otherwise(
         F.concat(F.when(kind.isin("email", "address"), "").otherwise(before), surrogate)
@@ -163,14 +204,22 @@ def replace_personal_data(documents: DataFrame, key: str, text: str = "text") ->
         documents.where(has)
         .select(F.md5(text).alias("in_text"), F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0)))).alias("mention"))
         .distinct()
-        .withColumn("kind", _kind(mention))
-        .withColumn("entity", _entity(kind, mention))
+        .withColumn("whole", _kind(mention))
+        .select("*", F.posexplode(_parts(F.col("whole"), mention)).alias("nth", "part"))
+        .select("in_text", "mention", "whole", "nth", "part.*")
         .checkpoint()
     )
-    known = mentions.join(surrogate_table(mentions, key), ["kind", "entity"])
+    is_initial = kind.startswith("initial ")
+    known = mentions.join(surrogate_table(mentions.where(~is_initial), key), ["kind", "entity"], "left")
+    for script, letters in INITIALS.items():
+        moved = F.translate("entity", letters, _moved_initials(key, script))
+        known = known.withColumn("surrogate", F.when(kind == f"initial {script}", moved).otherwise(F.col("surrogate")))
+    joined = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("nth", "surrogate"))), lambda p: p["surrogate"]), " ")
+    known = known.groupBy("in_text", "mention", F.col("whole").alias("kind")).agg(joined.alias("surrogate"))
+    # Written before the join, so that Spark can split a text that very many documents have.
     replacements = known.groupBy("in_text").agg(
         F.map_from_entries(F.collect_list(F.struct("mention", _render(mention, kind, F.col("surrogate"))))).alias("surrogates")
-    )
+    ).checkpoint()
     held = documents.where(has).select(F.struct("*").alias("row"), F.md5(text).alias("in_text")).join(replacements, "in_text")
     whole = F.col("row")[text]
     parts = F.zip_with(

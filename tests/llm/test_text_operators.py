@@ -176,24 +176,41 @@ def test_whole_names_and_addresses_are_replaced(spark):
         title = m.split(" ")[0] + " " if " " in m else ""
         assert r.text.startswith("so " + title) and r.text.endswith(", I say")
         changed = r.text[len("so " + title) : -len(", I say")]
-        plain = r"[A-Z][a-z]+( [A-Z][a-z]+)?" if title else r"\S+@mail\.example\.org"
+        # Initials stay initials, given names and the surname each become one word.
+        given = re.sub(r" ?(van|von) |\S+$", "", m.removeprefix(title)).split()
+        plain = " ".join([re.sub(r"[A-Z]", "[A-Z]", g.replace(".", r"\.")) if "." in g or len(g) == 1 else "[A-Z][a-z]+" for g in given] + ["[A-Z][a-z]+"])
+        plain = plain if title else r"\S+@mail\.example\.org"
         assert re.fullmatch(plain, changed) and not set(re.findall(r"\w{3,}", m.removeprefix(title))) & set(re.findall(r"\w+", changed))
     beside = "联系bob@firma.example谢谢; Mr Smith's car; Mr Smith I know; Mr Smith. He"
     text = surrogates.replace_personal_data(spark.createDataFrame([(beside,)], "text string"), "key").first().text
     assert re.fullmatch(r"联系\w+@mail\.example\.org谢谢; Mr (\w+)'s car; Mr \1 I know; Mr \1\. He", text)
 
 
-def test_surnames_differ_over_both_genders(spark):
+def test_surnames_and_given_names_differ(spark):
     """All names here are made up for the test."""
-    names = [(f"{gender} latin", f"{gender} name{i}") for gender in ("male", "female") for i in range(700)]
+    names = [("surname latin", f"name{i}") for i in range(1400)] + [(f"given {g} latin", f"{g}{i}") for g in ("male", "female") for i in range(200)]
     first = surrogates.surrogate_table(spark.createDataFrame(names, "kind string, entity string"), "key").collect()
-    surnames = {r.surrogate.split(" ")[-1] for r in first}
-    assert len(first) == len(surnames) == len(names)
-    # The surrogate of a man's name now occurs as a woman's real one.
-    used = next(r for r in first if r.entity == "male name0")
-    real = [(used.kind, used.entity), ("female latin", used.surrogate.lower())]
+    assert len(first) == len(names)
+    for part, count in (("surname", 1400), ("given", 400)):
+        assert len({r.surrogate for r in first if r.kind.startswith(part)}) == count
+    # The surrogate of a man's given name now occurs as a woman's real one.
+    used = next(r for r in first if r.entity == "male0")
+    real = [(used.kind, used.entity), ("given female latin", used.surrogate.lower())]
     again = surrogates.surrogate_table(spark.createDataFrame(real, "kind string, entity string"), "key").collect()
-    assert used.surrogate.split(" ")[-1] not in {r.surrogate.split(" ")[-1] for r in again}
+    assert used.surrogate not in {r.surrogate for r in again}
+
+
+def test_all_mentions_of_one_person_or_number_agree(spark):
+    """All names and numbers here are made up for the test."""
+    text = "Mr John Smith|Mr Smith|Mr J. Smith|Mrs Ann Smith|Mr Peter Smith|Mr P. Jones|+1 (212) 555-1234|(212) 555-1234|212-555-1234"
+    table = spark.createDataFrame([(text,)], "text string")
+    full, alone, initial, ann, peter, other, *numbers = surrogates.replace_personal_data(table, "key").first().text.split("|")
+    surname = alone.removeprefix("Mr ")
+    assert surname != "Smith" and all(m.endswith(" " + surname) for m in (full, initial, ann, peter)) and surname not in other
+    assert initial == f"Mr {full.split(' ')[1][0]}. {surname}" and len({full, ann, peter}) == 3
+    digits = [re.sub(r"\D", "", n) for n in numbers]
+    assert digits[0] == "1" + digits[1] and digits[1] == digits[2] != "2125551234"
+    assert [re.sub(r"\d", "0", n) for n in numbers] == ["+0 (000) 000-0000", "(000) 000-0000", "000-000-0000"]
 
 
 def test_digest_is_stable_and_tells_edits_apart():
