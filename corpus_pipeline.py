@@ -6,44 +6,63 @@ stage is written before the next one reads it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedwright.llm import jaccard, jobs, repeats, surrogates, weak_labels
 from feedwright.session import join_path, new_work_dir
 
 
+#: Bytes that must repeat for a passage to be cut: a little less than 50 words take.
+PASSAGE = 250
+
+
 def accept_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts. It judges NULL and empty texts like texts without words."""
     return weak_labels.score_quality(docs).where("accepted").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """One row of each class of near-duplicates.
 
-    Rows are told apart by id and text together, so ids may repeat or be missing.
+    Rows are told apart by id and text together, so ids may repeat or be missing. A
+    NULL text, and one without words, is a copy only of rows with the same id and text.
     """
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_key"), "text")
     first = jaccard.similar_documents(keyed, "row_key").where("doc_id = class_id").select(F.col("doc_id").alias("row_key")).distinct()
-    return keyed.join(first, "row_key", "left_semi").dropDuplicates(["row_key", "doc_id", "text"]).select(*docs.columns)
+    kept = keyed.join(first, "row_key", "left_semi").withColumn("doc_id", F.col("row.doc_id"))
+    return kept.dropDuplicates(["row_key", "doc_id", "text"]).select("row.*")
+
+
+@F.arrow_udf(T.StringType())
+def _whole_characters(texts: pa.Array) -> pa.Array:
+    """Bytes as text, without what is left of characters that were cut in half."""
+    return pa.array([t.decode("utf-8", "ignore") for t in texts.to_pylist()], pa.string())
+
+
+def _with_text(docs: DataFrame, text: Column, columns: list[str]) -> DataFrame:
+    """The columns of ``row`` with another text and its length. NULL texts stay NULL."""
+    text = F.when(F.col("row.text").isNotNull(), text)
+    changed = {"text": text, "n_chars": F.length(text).cast("long")}
+    return docs.select(*(changed.get(c, F.col("row")[c]).alias(c) for c in columns))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Texts without the passages that occur elsewhere, and without characters cut in half."""
-    whole = F.make_valid_utf8(F.col("kept").cast("string"))
-    text = F.when(F.size("removed") == 0, whole).otherwise(F.replace(whole, F.lit("\ufffd"), F.lit("")))
-    cut = repeats.remove_repeats(docs).withColumn("text", text)
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """Texts without the passages that occur elsewhere; a text that is one such passage becomes empty."""
+    cut = repeats.remove_repeats(docs.select(F.struct("*").alias("row"), "text"), length=PASSAGE)
+    return _with_text(cut.withColumn("kept", _whole_characters("kept")), F.col("kept"), docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Texts with surrogates in place of personal data."""
+    """Texts with surrogates in place of personal data; NULL and empty texts stay as they are."""
     changed = surrogates.replace_personal_data(docs, "demonstration key")
     return changed.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Tokenised documents packed into full sequences."""
+    """Tokenised documents packed into full sequences. A NULL or empty text still has its closing token."""
     return jobs.pack_texts(docs)
 
 
