@@ -208,7 +208,7 @@ def _sort_out(found: DataFrame, common: str, kind: str, *more: str) -> tuple[Dat
     kinds = found.groupBy(kind).agg(F.sum("times").alias("times"), speaker, *same)
     kinds = kinds.withColumn("fewest", F.min("times").over(beside)).withColumn("kinds", F.count(F.lit(1)).over(beside))
     kinds = kinds.where("times > 1 OR kinds > 1").checkpoint()
-    whole = found.select(kind, "key", "start", "end").join(kinds.where("times > 1").select(kind), kind).drop(kind)
+    whole = found.select(kind, "key", "start", "end").join(kinds.where("times > 1"), kind, "left_semi").drop(kind)
     unclear = kinds.where("fewest = 1 AND kinds > 1").select(common, kind, *more, F.least("times", F.lit(2)).alias("times"), "speaker.*")
     return whole, unclear
 
