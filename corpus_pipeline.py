@@ -30,10 +30,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFra
     Rows are told apart by id and text together, so ids may repeat or be missing. A
     NULL text, and one without words, is a copy only of rows with the same id and text.
     """
-    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_key"), "text")
-    first = jaccard.similar_documents(keyed, "row_key").where("doc_id = class_id").select(F.col("doc_id").alias("row_key")).distinct()
-    kept = keyed.join(first, "row_key", "left_semi").withColumn("doc_id", F.col("row.doc_id"))
-    return kept.dropDuplicates(["row_key", "doc_id", "text"]).select("row.*")
+    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_key"), F.md5("text").alias("digest"))
+    first = jaccard.similar_documents(keyed.select("row_key", "row.text"), "row_key").where("doc_id = class_id")
+    kept = keyed.join(first.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_semi")
+    return kept.dropDuplicates(["row_key", "digest"]).select("row.*")
 
 
 @F.arrow_udf(T.StringType())
