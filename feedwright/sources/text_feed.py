@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedwright.config import BUSINESS_COLUMNS, NULL_WORDS, REQUIRED_HEADER
+from feedwright.session import find_files
 
 
 def _csv(spark: SparkSession, paths, header: bool, schema: T.StructType) -> DataFrame:
@@ -105,7 +106,9 @@ def read_feed_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataF
     ids = [F.regexp_extract("file_path", rf"{name}=(-?[0-9]+)", 1).cast("long").alias(name) for name in ("file_id", "batch_id")]
     found = f"{folder.rstrip('/')}/batch_id=*/file_id=*"
     heads, lines = read_feed_text(spark, found)
-    listed = spark.read.format("binaryFile").load(found).select(F.col("path").alias("file_path"), F.col("modificationTime").alias("received_at"))
+    # Spark's file sources leave out empty files.
+    listed = [f for f in find_files(spark, f"{found}/*") if not f[0].rsplit("/", 1)[1].startswith(("_", "."))]
+    listed = spark.createDataFrame(listed, "file_path string, changed double").select("file_path", F.timestamp_seconds("changed").alias("received_at"))
     heads = heads.select(ids[0], "header_line")
     files = listed.select(*ids, "file_path", "received_at").join(heads, "file_id", "left")
     return files, lines.select(ids[0], *[c for c in lines.columns if c != "file_path"])

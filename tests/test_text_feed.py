@@ -72,3 +72,39 @@ def test_clean_files_round_trip(spark, tmp_path):
     # A second write adds a newer version; readers see only that one.
     text_feed.write_clean_feed(clean.where("file_id = 2"), out)
     assert {(r.file_id, r.row_no) for r in text_feed.read_clean_feed(spark, out).collect()} == {(2, 1)}
+
+
+def test_only_a_leading_quote_makes_a_quoted_cell(spark):
+    """The lines are made up for the test."""
+    lines = {
+        'a|5" pipe|b': ["a", '5" pipe', "b"],
+        '|D|"x|""y"""|z': ["", "D", '"x|""y"""', "z"],
+        '"open|b"c|': ['"open', 'b"c', ""],
+        "": [""],
+        "||": ["", "", ""],
+        '"a"b|c': ['"a"b', "c"],
+    }
+    rows = spark.createDataFrame([(t,) for t in lines], "line string").select("line", text_feed.split_cells(F.col("line")).alias("cells"))
+    assert {r.line: r.cells for r in rows.collect()} == lines
+
+
+def test_text_folder_loads_like_the_stored_feed(spark, tmp_path):
+    """Batch 11 holds an empty file, which rejects it."""
+    from feedwright.plans import load
+    from feedwright.plans.store import FeedStore
+
+    def put(batch, file, text):
+        folder = tmp_path / "feed" / f"batch_id={batch}" / f"file_id={file}"
+        folder.mkdir(parents=True)
+        (folder / "delivery.txt").write_text(text, encoding="utf-8")
+
+    put(10, 1, HEADER + '\n|D|Ann 5" Lee|01|20200101|20240101|V1|Doc|ON|USA|01011980|A\n\n|D|"Bo|b"|02|20200101|20240102|V1|Doc|ON|CAN\n')
+    put(11, 2, PLAIN_HEADER + "\nCy|03|20200101|20240103|V1|Doc|ON|USA|01011980|A\n")
+    put(11, 3, "")
+    put(12, 4, PLAIN_HEADER + "\nDi|01|20200101|20230101|V1|Doc|ON|AU|01011980|A\n")
+    store = FeedStore(spark, str(tmp_path / "store"))
+    for _ in range(2):
+        load.run_text_feed(store, str(tmp_path / "feed"), "2026-07-01")
+        staged = {(r.batch_id, r.file_id, r.line_no): (r.id, r.customer_name) for r in store.staged().collect()}
+        assert staged == {(10, 1, 2): (1, 'Ann 5" Lee'), (10, 1, 4): (2, "Bo|b"), (12, 4, 2): (3, "Di")}
+        assert {r.customer_id: r.country for r in store.current().collect()} == {"01": "AU", "02": "CAN"}
