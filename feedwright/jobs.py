@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from feedwright.config import BUSINESS_COLUMNS, DEFAULT_AS_OF
 from feedwright.operators import cleaning, current, headers, history, incremental, routing, staging
 from feedwright.plans import corrections, load
-from feedwright.plans.store import FeedStore
+from feedwright.plans.store import MERGED, FeedStore
 from feedwright.session import new_work_dir
 from feedwright.sources import tables
 
@@ -50,14 +50,32 @@ def malformed_lines(spark: SparkSession, base: str) -> DataFrame:
     return headers.malformed_lines(*_feed(spark, base))
 
 
-def clean_feed_records(spark: SparkSession, base: str) -> DataFrame:
-    """Typed clean records of readable files."""
+def _clean(spark: SparkSession, base: str) -> DataFrame:
     return cleaning.clean_records(*_feed(spark, base))
 
 
+def clean_feed_records(spark: SparkSession, base: str) -> DataFrame:
+    """Typed clean records of readable files.
+
+    They are written as a table, and from there as one delimited file per feed file
+    and as a list of the country codes in them.
+    """
+    from feedwright.sources import text_feed
+
+    out = new_work_dir(spark, "clean")
+    _clean(spark, base).write.parquet(f"{out}/records")
+    records = spark.read.parquet(f"{out}/records")
+    text_feed.write_clean_feed(records, f"{out}/files")
+    records.select("country").distinct().write.parquet(f"{out}/countries")
+    return records
+
+
 def feed_rejects(spark: SparkSession, base: str) -> DataFrame:
-    """Every line that is not a clean record, with the first rule it fails."""
-    return cleaning.rejects(*_feed(spark, base))
+    """Every line that is not a clean record, with the first rule it fails, from the quarantine table written here."""
+    out = f"{new_work_dir(spark, 'rejects')}/quarantine"
+    rejected = cleaning.rejects(*_feed(spark, base))
+    rejected.write.parquet(out)
+    return spark.read.schema(rejected.schema).parquet(out)
 
 
 def feed_quality_by_file(spark: SparkSession, base: str) -> DataFrame:
@@ -72,12 +90,12 @@ def unparseable_dates(spark: SparkSession, base: str) -> DataFrame:
 
 def column_null_profile(spark: SparkSession, base: str) -> DataFrame:
     """Per batch and column: clean records with the column NULL."""
-    return cleaning.column_null_profile(clean_feed_records(spark, base))
+    return cleaning.column_null_profile(_clean(spark, base))
 
 
 def distinct_countries_per_batch(spark: SparkSession, base: str) -> DataFrame:
     """Distinct country codes per batch among clean records, NULL included."""
-    return cleaning.distinct_countries_per_batch(clean_feed_records(spark, base))
+    return cleaning.distinct_countries_per_batch(_clean(spark, base))
 
 
 def implausible_dates(spark: SparkSession, base: str) -> DataFrame:
@@ -95,8 +113,11 @@ def batch_width_check(spark: SparkSession, base: str) -> DataFrame:
 
 
 def country_table_names(spark: SparkSession, base: str) -> DataFrame:
-    """Country tables each feed batch needs."""
-    return routing.country_tables_per_batch(clean_feed_records(spark, base))
+    """Country tables each feed batch needs; those that do not exist yet are created."""
+    store = _store(spark, base, "country-tables")
+    needed = routing.country_tables_per_batch(_clean(spark, base))
+    store.ensure_country_tables([r.country_table for r in needed.select("country_table").distinct().collect()])
+    return needed
 
 
 def _staged_feed_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -172,8 +193,11 @@ def batch_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def route_pending_rows(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Country rows of the unprocessed staging rows."""
-    return routing.route_rows(routing.pending(_staging(spark, base)), as_of)
+    """Country rows of the unprocessed staging rows, written so that each country table can be read alone."""
+    out = f"{new_work_dir(spark, 'route')}/country_rows"
+    routed = routing.route_rows(routing.pending(_staging(spark, base)), as_of)
+    routed.hint("rebalance", "country_table").write.partitionBy("country_table").parquet(out)
+    return spark.read.schema(routed.schema).parquet(out).select(*routed.columns)
 
 
 def unrouted_pending_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -212,12 +236,19 @@ def latest_per_customer(spark: SparkSession, base: str) -> DataFrame:
     return current.latest_per_customer(_pending_rankable(spark, base))
 
 
-def upsert_current_country(spark: SparkSession, base: str) -> DataFrame:
-    """Overwrite-policy merge of the pending latest rows into the stored summary."""
+def _merged_current(spark: SparkSession, base: str) -> DataFrame:
     latest = current.latest_per_customer(_pending_rankable(spark, base))
     return current.upsert_overwrite(tables.current_country(spark, base), latest)
 
 
+def upsert_current_country(spark: SparkSession, base: str) -> DataFrame:
+    """Overwrite-policy merge of the pending latest rows into the stored summary, which is replaced as a whole."""
+    store = _store(spark, base, "upsert")
+    store.ensure_tables()
+    store.record(MERGED, [(None, None)], snapshot=store.write_snapshot(_merged_current(spark, base)))
+    return store.current()
+
+
 def current_country_newest(spark: SparkSession, base: str) -> DataFrame:
     """Newest-policy merge: a stored row changes only for an at-least-as-recent record."""
     latest = current.latest_per_customer(_pending_rankable(spark, base))
@@ -230,11 +261,11 @@ def rebuild_current_country(spark: SparkSession, base: str) -> DataFrame:
 
 
 def country_moves(spark: SparkSession, base: str) -> DataFrame:
-    return current.country_moves(tables.current_country(spark, base), upsert_current_country(spark, base))
+    return current.country_moves(tables.current_country(spark, base), _merged_current(spark, base))
 
 
 def policy_divergence(spark: SparkSession, base: str) -> DataFrame:
-    return current.policy_divergence(upsert_current_country(spark, base), current_country_newest(spark, base))
+    return current.policy_divergence(_merged_current(spark, base), current_country_newest(spark, base))
 
 
 def late_arrivals(spark: SparkSession, base: str) -> DataFrame:

@@ -13,6 +13,7 @@ from feedwright.config import BUSINESS_COLUMNS, MAX_ID_LENGTH, NULL_WORDS, REJEC
 from feedwright.functions.cells import clean_cell
 from feedwright.functions.dates import dob_as_yyyymmdd, parse_yyyymmdd
 from feedwright.operators.headers import file_status
+from feedwright.operators.skew import join_aggregate
 
 CLEAN_COLUMNS = ("file_id", "line_no", "batch_id") + BUSINESS_COLUMNS
 
@@ -62,7 +63,7 @@ def classify_lines(
         "file_id", "batch_id", "readable"
     )
     cells = text_cells(lines.select("file_id", "line_no", *BUSINESS_COLUMNS), null_words)
-    joined = cells.join(status, "file_id", "left").withColumn(
+    joined = join_aggregate(cells, status, "file_id", "left").withColumn(
         "readable", F.coalesce(F.col("readable"), F.lit(False))
     )
     return typed_dates(joined.withColumn("reason", reject_reason(F.col("readable")))).select(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedwright.operators.skew import join_aggregate
 from feedwright.session import checkpoint_dir
 
 
@@ -14,8 +15,8 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     Alternates two steps that hang each node on the smallest one it can see,
     among its larger neighbours and then among its smaller ones, until only
     stars are left. The number of rounds grows with the logarithm of the longest
-    chain. Minima are aggregated before rows are joined, so a node with very
-    many neighbours is not gathered in one task. Edges with a NULL end are left
+    chain. Rows are joined to their minima in a way that lets Spark split a node
+    with very many neighbours. Edges with a NULL end are left
     out; an edge from a node to itself only makes the node known.
     """
     checkpoint_dir(edges.sparkSession)
@@ -25,9 +26,9 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     while True:
         both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
         lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = join_aggregate(both, lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         lower = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(lower, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        small = join_aggregate(large, lower, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         stars = small.unionByName(lower.select("u", F.col("m").alias("v"))).distinct().checkpoint()
         seen = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if seen == mark:

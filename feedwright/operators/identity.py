@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from feedwright.functions.cells import rtrim_spaces
 from feedwright.operators.components import connected_components
+from feedwright.operators.skew import join_aggregate
 
 #: Columns of a master record that come from the newest row with a value.
 NEWEST_COLUMNS = ("customer_name", "vaccination_id", "dr_name", "state", "country", "dob", "is_active")
@@ -41,7 +42,7 @@ def identity_resolution(staging: DataFrame) -> DataFrame:
     """One row per customer id: its cluster (smallest id in binary order) and the cluster size."""
     keys = identity_keys(staging)
     lowest = keys.groupBy("key").agg(F.min("customer_id").alias("lowest"))
-    labels = connected_components(keys.join(lowest, "key").select("customer_id", "lowest"), "customer_id", "lowest")
+    labels = connected_components(join_aggregate(keys, lowest, "key").select("customer_id", "lowest"), "customer_id", "lowest")
     labels = labels.select(F.col("node").alias("customer_id"), F.col("component").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(

@@ -98,6 +98,8 @@ SALVAGED = "salvaged"
 OPENED = "opened"
 #: All country tables written anew.
 REBUILT = "rebuilt"
+#: The summary replaced on its own.
+MERGED = "merged"
 
 
 class FeedStore:
