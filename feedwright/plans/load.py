@@ -22,7 +22,7 @@ from feedwright.operators.current import latest_per_customer, rankable, upsert
 from feedwright.operators.headers import file_status
 from feedwright.operators.routing import route_rows
 from feedwright.operators.staging import line_blocks, readable_blocks, stage_classified, verdict_from_blocks
-from feedwright.plans.store import LOADED, STAGED, FeedStore
+from feedwright.plans.store import LOADED, REJECTED, STAGED, FeedStore
 from feedwright.session import join_path
 from feedwright.sources.text_feed import read_feed_folder
 
@@ -66,6 +66,7 @@ def stage_batches(store: FeedStore, files: DataFrame, lines: DataFrame, batch_id
     wanted = {t for r in verdict if r.stageable for t in (r.country_tables or [])}
     store.ensure_country_tables(sorted(wanted & set(table_names(store.country_names()))))
     counts = {r.batch_id: (r.clean_rows if r.stageable else 0) for r in verdict}
+    store.record(REJECTED, [(r.batch_id, None) for r in verdict if not r.stageable])
     store.record(STAGED, [(b, counts.get(b, 0)) for b in batch_ids], attempt=attempt)
     for cached in (raw_blocks, status):
         cached.unpersist()

@@ -90,6 +90,8 @@ ATTEMPT = T.StructField("attempt", T.StringType())
 
 STAGED = "staged"
 LOADED = "loaded"
+#: A batch that staged nothing because of a file or value at fault.
+REJECTED = "rejected"
 #: A batch taken back out after it was loaded.
 WITHDRAWN = "withdrawn"
 #: Lines of a rejected batch that were staged after all.

@@ -81,11 +81,11 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
 
 
-def find_files(spark: SparkSession, pattern: str) -> list[tuple[str, float]]:
-    """Path and time of change (seconds) of every file that a glob pattern matches, empty files included."""
+def find_files(spark: SparkSession, pattern: str) -> list[tuple[str, float, int]]:
+    """Path, time of change (seconds) and size of every file that a glob pattern matches, empty files included."""
     jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
     found = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(jpath)
-    return [(f.getPath().toString(), f.getModificationTime() / 1000) for f in found or () if f.isFile()]
+    return [(f.getPath().toString(), f.getModificationTime() / 1000, f.getLen()) for f in found or () if f.isFile()]
 
 
 def join_path(*parts: str) -> str:

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from feedwright.config import BUSINESS_COLUMNS, NULL_WORDS, REQUIRED_HEADER
 from feedwright.session import find_files
+from feedwright.sources.tables import FEED_LINE_COLUMNS
 
 
 def _csv(spark: SparkSession, paths, header: bool, schema: T.StructType) -> DataFrame:
@@ -98,19 +99,28 @@ def read_feed_text(spark: SparkSession, paths) -> tuple[DataFrame, DataFrame]:
     return head, lines
 
 
-def read_feed_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The ``feed_files`` and ``feed_lines`` tables of text files below ``batch_id=<id>/file_id=<id>/``.
+def landed_files(spark: SparkSession, folder: str) -> dict[int, tuple[str, float, int]]:
+    """Path, time of arrival and size of every text file below ``batch_id=<id>/file_id=<id>/``, by file id."""
+    found = find_files(spark, f"{folder.rstrip('/')}/batch_id=*/file_id=*/*")
+    # Spark's file sources leave out empty files and names that start like these.
+    return {int(f[0].rsplit("file_id=", 1)[1].split("/")[0]): f for f in found if not f[0].rsplit("/", 1)[1].startswith(("_", "."))}
+
+
+def read_feed_folder(spark: SparkSession, folder: str, file_ids: set[int] | None = None) -> tuple[DataFrame, DataFrame]:
+    """The ``feed_files`` and ``feed_lines`` tables of the text files in a folder, or of some of them.
 
     Empty files are listed too, without a header. Times of arrival are those of the files.
     """
     ids = [F.regexp_extract("file_path", rf"{name}=(-?[0-9]+)", 1).cast("long").alias(name) for name in ("file_id", "batch_id")]
-    found = f"{folder.rstrip('/')}/batch_id=*/file_id=*"
-    heads, lines = read_feed_text(spark, found)
-    # Spark's file sources leave out empty files.
-    listed = [f for f in find_files(spark, f"{found}/*") if not f[0].rsplit("/", 1)[1].startswith(("_", "."))]
-    listed = spark.createDataFrame(listed, "file_path string, changed double").select("file_path", F.timestamp_seconds("changed").alias("received_at"))
-    heads = heads.select(ids[0], "header_line")
-    files = listed.select(*ids, "file_path", "received_at").join(heads, "file_id", "left")
+    chosen = [f for i, f in landed_files(spark, folder).items() if file_ids is None or i in file_ids]
+    listed = spark.createDataFrame(chosen, "file_path string, changed double, size long")
+    listed = listed.select(*ids, "file_path", F.timestamp_seconds("changed").alias("received_at"))
+    filled = [path for path, _, size in chosen if size]
+    if not filled:
+        lines = spark.createDataFrame([], ", ".join(f"{c} {'long' if c in ('file_id', 'line_no') else 'string'}" for c in FEED_LINE_COLUMNS))
+        return listed.withColumn("header_line", F.lit(None).cast("string")), lines
+    heads, lines = read_feed_text(spark, filled)
+    files = listed.join(heads.select(ids[0], "header_line"), "file_id", "left")
     return files, lines.select(ids[0], *[c for c in lines.columns if c != "file_path"])
 
 
