@@ -117,13 +117,6 @@ def assign_arrival_ids(staged: DataFrame, max_staged_id: int) -> DataFrame:
     return dense_sequence(staged, ["batch_id", "file_id"], "line_no", max_staged_id)
 
 
-def stage_rows(clean: DataFrame, width_check: DataFrame, max_staged_id: int) -> DataFrame:
-    """Clean rows of stageable batches, codes trimmed, with new arrival ids."""
-    stageable = width_check.where("stageable").select("batch_id")
-    rows = trim_padded(clean.join(stageable, "batch_id", "left_semi"))
-    return assign_arrival_ids(rows, max_staged_id).select(*STAGED_COLUMNS)
-
-
 def staging_blocks(classified: DataFrame) -> DataFrame:
     """One aggregation over classified lines feeding both the verdict and the ids.
 

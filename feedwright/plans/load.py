@@ -241,6 +241,7 @@ def ledger_report(store: FeedStore) -> DataFrame:
         .agg(
             F.max_by("snapshot", "seq").alias("snapshot"),
             F.max_by("as_of", "seq").alias("as_of"),
+            F.timestamp_micros(F.floor(F.max("seq") / 1000)).alias("loaded_at"),
             F.count(F.lit(1)).alias("loads"),
         )
     )
@@ -251,6 +252,7 @@ def ledger_report(store: FeedStore) -> DataFrame:
             "staged_rows",
             F.col("snapshot").isNotNull().alias("loaded"),
             F.coalesce(F.col("loads"), F.lit(0)).alias("loads"),
+            "loaded_at",
             "as_of",
             "snapshot",
         )

@@ -47,15 +47,6 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{base}{sep}feedwright/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Plain file-system path for a ``file:`` URI or a bare path."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through Hadoop's file system (works for any scheme)."""
     jvm = spark.sparkContext._jvm
