@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedwright.config import BUSINESS_COLUMNS, DEFAULT_AS_OF
 from feedwright.operators import cleaning, current, headers, history, incremental, routing, staging
-from feedwright.plans import corrections, load
+from feedwright.plans import changes, corrections, load
 from feedwright.plans.store import MERGED, FeedStore
 from feedwright.session import new_work_dir
 from feedwright.sources import tables
@@ -523,6 +523,58 @@ def load_allowed_countries(
     return store.country_rows()
 
 
+def replace_redelivered_files(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Run the feed load, then let each path's last delivery replace earlier ones; returns the country rows that remain."""
+    store = _store(spark, base, "replace")
+    files, lines = _feed(spark, base)
+    load.run_feed(store, files, lines, as_of)
+    corrections.replace_redelivered(store, files)
+    return store.country_rows()
+
+
+def publish_country_changes(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Run the feed load and publish what each of its runs changed in the summary."""
+    store = _store(spark, base, "publish")
+    load.run_feed(store, *_feed(spark, base), as_of)
+    changes.publish_changes(store)
+    return changes.published_changes(store)
+
+
+def repair_feed_headers(spark: SparkSession, base: str) -> DataFrame:
+    """Lines of the files whose header could be put right, with every cell under its own column.
+
+    The repaired files are written as text, ready to be loaded, beside a list of all
+    files with a wrong header and of what keeps the others from being repaired.
+    """
+    from feedwright.operators import repair
+
+    out = new_work_dir(spark, "repair")
+    files, lines = _feed(spark, base)
+    repair.plan_repairs(files, lines).write.parquet(f"{out}/judged")
+    judged = spark.read.parquet(f"{out}/judged")
+    repaired = repair.repair_lines(lines, judged)
+    repair.write_repaired(repaired, judged, f"{out}/files")
+    return repaired.drop("batch_id")
+
+
+def feed_drift_by_batch(spark: SparkSession, base: str) -> DataFrame:
+    """Per feed batch and code column: how far the clean records stray from staged history."""
+    from feedwright.operators import drift
+
+    return drift.feed_drift(_clean(spark, base), _staging(spark, base))
+
+
+def release_anonymous_records(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """The country tables as records that name nobody, written as a table of their own."""
+    from feedwright.operators import identity, release
+
+    out = new_work_dir(spark, "release")
+    identity.identity_resolution(_staging(spark, base)).write.parquet(f"{out}/clusters")
+    released = release.anonymous_records(rebuild_country_tables_rows(spark, base), spark.read.parquet(f"{out}/clusters"), k)
+    released.write.parquet(f"{out}/records")
+    return spark.read.schema(released.schema).parquet(f"{out}/records")
+
+
 def monthly_country_census(spark: SparkSession, base: str) -> DataFrame:
     """Per month and country: customers gained as new, moved in, moved out, and living there."""
     return history.monthly_country_census(_staging(spark, base))

@@ -1,4 +1,4 @@
-"""Changes to what a store has already loaded: withdrawals, salvage, opened countries, rebuilds.
+"""Changes to what a store has already loaded: withdrawals, replaced files, salvage, opened countries, rebuilds.
 
 Each is recorded in the ledger as one finished step, so a stop before it changes
 nothing and a second call adds nothing.
@@ -17,45 +17,73 @@ from feedwright.operators.cleaning import reject_reason, text_cells, typed_dates
 from feedwright.operators.headers import file_status, header_ok
 from feedwright.operators.routing import route_rows
 from feedwright.operators.staging import assign_arrival_ids, line_blocks, readable_blocks, trim_padded, verdict_from_blocks, width_violation
-from feedwright.plans.load import load_pending, merge_pending, new_feed_batches, run_feed, run_key_for
-from feedwright.plans.store import LOADED, OPENED, REBUILT, SALVAGED, STAGED, WITHDRAWN, FeedStore
+from feedwright.plans.load import load_pending, merge_pending, new_feed_batches, past_loads, run_feed
+from feedwright.plans.store import OPENED, REBUILT, REJECTED, REPLACED, SALVAGED, STAGED, WITHDRAWN, FeedStore
 from feedwright.session import exists, join_path
 
 
+def replay_loads(store: FeedStore, changed: set[int], rows: DataFrame, gone: set[int]) -> str | None:
+    """Merge ``rows`` into the summary again, load by load; returns the new snapshot, None if there was no load.
+
+    Starts from the summary before the first load that followed the staging of a
+    batch in ``changed``, which must name the batches of all earlier corrections too:
+    later snapshots still hold what these took out.
+    """
+    staged = min(r.seq for r in store.entries() if r.kind == STAGED and r.batch_id in changed)
+    loads = [load for load in past_loads(store, gone) if load.seq > staged]
+    if not loads:
+        return None
+    summary = store.current(before=loads[0].seq)
+    for load in loads:
+        merged = merge_pending(summary, rows.where(F.col("batch_id").isin(load.batches)), load.policy, load.run_key())
+        name = store.write_snapshot(merged)
+        summary = store.spark.read.parquet(join_path(store.current_dir, name))
+    return name
+
+
 def withdraw_batch(store: FeedStore, batch_id: int) -> None:
     """Take a batch that this store staged back out, as if it had never been delivered.
 
     Its rows leave staging and the country tables. The summary is worked out again
     from the snapshot before the load that took the batch: that load and all later
     ones are merged once more without it. The batch stays known as staged, so the
-    next load of the feed does not bring it back.
+    next load of the feed does not bring it back. Files that the batch had replaced
+    stay replaced.
     """
     if batch_id in store.batches(WITHDRAWN):
         return
     if batch_id not in store.batches(STAGED):
         raise ValueError(f"batch {batch_id} was not staged by this store")
     gone = store.batches(WITHDRAWN) | {batch_id}
-    loads = sorted({r.seq for r in store.entries() if r.kind == LOADED})
-    first = min((r.seq for r in store.entries() if r.kind == LOADED and r.batch_id == batch_id), default=None)
-    # A rejected batch has no rows, yet its run decides when earlier rows were loaded.
-    first = first or min((seq for seq in loads if seq > min(r.seq for r in store.entries() if r.kind == STAGED and r.batch_id == batch_id)), default=None)
-    if first is None:
-        store.record(WITHDRAWN, [(batch_id, None)])
-        return
-    summary, name = store.current(before=first), None
     rows = store.staging().where(~F.col("batch_id").isin(sorted(gone)))
-    for seq in (seq for seq in loads if seq >= first):
-        entries = [r for r in store.entries() if r.kind == LOADED and r.seq == seq]
-        taken = {r.batch_id for r in entries} - gone
-        known = {r.batch_id for r in store.entries() if r.kind == STAGED and r.seq < seq} - gone
-        earlier = {r.batch_id for r in store.entries() if r.kind == LOADED and r.seq < seq}
-        run_key = run_key_for(sorted(taken & known), min(known - earlier, default=None)) if entries[0].by_batch else None
-        merged = merge_pending(summary, rows.where(F.col("batch_id").isin(sorted(taken))), entries[0].policy, run_key)
-        name = store.write_snapshot(merged)
-        summary = store.spark.read.parquet(join_path(store.current_dir, name))
+    # A rejected batch has no rows, yet its run decides when earlier rows were loaded.
+    name = replay_loads(store, gone | store.batches(REPLACED), rows, gone)
     store.record(WITHDRAWN, [(batch_id, None)], snapshot=name)
 
 
+def replace_redelivered(store: FeedStore, files: DataFrame) -> None:
+    """Let the last delivery under a path stand for all earlier ones, whatever their lines.
+
+    Only files of batches that were staged count as deliveries; the last is that with
+    the largest batch and file id. Rows of replaced files leave staging and the
+    country tables, and the summary is merged again without them. All other rows keep
+    their ids. The store's ``replaced_files`` table says what replaced what.
+    """
+    counted = sorted(store.batches(STAGED) - store.batches(REJECTED) - store.batches(WITHDRAWN))
+    sent = files.where(F.col("batch_id").isin(counted)).select("file_path", "file_id", "batch_id")
+    last = sent.groupBy("file_path").agg(F.max(F.struct("batch_id", "file_id"))["file_id"].alias("replaced_by"))
+    replaced = sent.join(last, "file_path").where("file_id != replaced_by").join(store.replaced_files(), "file_id", "left_anti")
+    attempt = store.new_attempt()
+    store.write_replaced_files(replaced, attempt)
+    new = store.replaced_files([attempt])
+    batches = {r.batch_id for r in new.select("batch_id").distinct().collect()}
+    if batches:
+        gone = store.batches(WITHDRAWN)
+        rows = store.staging().join(new.select("file_id"), "file_id", "left_anti")
+        name = replay_loads(store, batches | gone | store.batches(REPLACED), rows, gone)
+        store.record(REPLACED, [(b, None) for b in sorted(batches)], snapshot=name, attempt=attempt)
+
+
 # -- rejected batches ------------------------------------------------------------------
 
 SALVAGE_SCHEMA = "file_id long, line_no long, batch_id long, outcome string"

@@ -12,6 +12,8 @@ of k.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -162,11 +164,46 @@ def run_key_for(feed_batches: list[int], first: int | None = None) -> Column:
     of the first feed batch with rows; each feed batch's rows load in its own.
     """
     if not feed_batches:
-        return F.lit(0).cast("long")
+        return F.lit(first or 0).cast("long")
     first = min(feed_batches) if first is None else min(first, *feed_batches)
     return F.when(F.col("batch_id").isin(feed_batches), F.col("batch_id")).otherwise(F.lit(first)).cast("long")
 
 
+@dataclass(frozen=True)
+class PastLoad:
+    """A finished load: the batches whose rows it took, and the runs it stood for."""
+
+    seq: int
+    batches: list[int]
+    feed_batches: list[int]
+    #: The run that rows from before the feed went with.
+    first: int | None
+    policy: str
+    by_batch: bool
+
+    def run_key(self) -> Column | None:
+        return run_key_for(self.feed_batches, self.first) if self.by_batch else None
+
+    def run_batch(self) -> Column:
+        """The feed batch whose run loaded a row."""
+        return self.run_key() if self.by_batch else F.lit(self.first).cast("long")
+
+
+def past_loads(store: FeedStore, gone: set[int] = frozenset()) -> list[PastLoad]:
+    """All loads of a store in order, as they would have been without the batches in ``gone``."""
+    found = []
+    for seq in sorted({r.seq for r in store.entries() if r.kind == LOADED}):
+        entries = [r for r in store.entries() if r.kind == LOADED and r.seq == seq]
+        staged = [r for r in store.entries() if r.kind == STAGED and r.seq < seq and r.batch_id not in gone]
+        known, taken = {r.batch_id for r in staged}, {r.batch_id for r in entries} - gone
+        if entries[0].by_batch:
+            first = min(known - {r.batch_id for r in store.entries() if r.kind == LOADED and r.seq < seq}, default=None)
+        else:  # one run, that of the batch staged just before
+            first = max(staged, key=lambda r: (r.seq, r.batch_id)).batch_id if staged else None
+        found.append(PastLoad(seq, sorted(taken), sorted(taken & known), first, entries[0].policy, bool(entries[0].by_batch)))
+    return found
+
+
 def run_feed(
     store: FeedStore,
     files: DataFrame,

@@ -88,6 +88,8 @@ LEDGER_SCHEMA = T.StructType(
 
 ATTEMPT = T.StructField("attempt", T.StringType())
 
+REPLACED_SCHEMA = "file_id long, batch_id long, file_path string, replaced_by long"
+
 STAGED = "staged"
 LOADED = "loaded"
 #: A batch that staged nothing because of a file or value at fault.
@@ -100,6 +102,10 @@ SALVAGED = "salvaged"
 OPENED = "opened"
 #: All country tables written anew.
 REBUILT = "rebuilt"
+#: Batches with files that a later delivery under the same path replaced.
+REPLACED = "replaced"
+#: Changes of the summary made known to systems that hold a copy.
+PUBLISHED = "published"
 #: The summary replaced on its own.
 MERGED = "merged"
 
@@ -221,6 +227,9 @@ class FeedStore:
             # The rebuild also took rows that were still pending; their own load replaces them.
             later = sorted({r.batch_id for r in since if r.kind == LOADED})
             rows = rows.where((F.col("attempt") != rebuilt.attempt) | ~F.col("batch_id").isin(later)) if later else rows
+        if self.committed(REPLACED):
+            replaced = self.staged(withdrawn=True).join(self.replaced_files(), "file_id", "left_semi")
+            rows = rows.join(replaced.select("id"), "id", "left_anti")
         return rows.select(*schema.names)
 
     # -- reads ---------------------------------------------------------------
@@ -239,8 +248,19 @@ class FeedStore:
         return rows.where(~F.col("batch_id").isin(gone)) if gone else rows
 
     def staged(self, withdrawn: bool = False) -> DataFrame:
-        """Rows this store staged (not the base table), from committed attempts only."""
-        return self._committed_rows(self.staging_dir, STAGING_SCHEMA, self.committed(STAGED, SALVAGED), withdrawn)
+        """Rows this store staged (not the base table), from committed attempts only.
+
+        With ``withdrawn`` also those of withdrawn batches and replaced files.
+        """
+        rows = self._committed_rows(self.staging_dir, STAGING_SCHEMA, self.committed(STAGED, SALVAGED), withdrawn)
+        if withdrawn or not self.committed(REPLACED):
+            return rows
+        return rows.join(self.replaced_files(), "file_id", "left_anti").select(*STAGING_SCHEMA.names)
+
+    def replaced_files(self, attempts: list[str] | None = None) -> DataFrame:
+        """Files whose rows no longer count, with the delivery that replaced each; by default all the ledger names."""
+        folders = [join_path(self.root, "replaced_files", a) for a in (self.committed(REPLACED) if attempts is None else attempts)]
+        return self.spark.read.schema(REPLACED_SCHEMA).parquet(*folders) if folders else self._empty(REPLACED_SCHEMA)
 
     def staging(self) -> DataFrame:
         """The whole staging table, base rows first, with the derived processed flag."""
@@ -308,6 +328,10 @@ class FeedStore:
             .parquet(self.staging_dir)
         )
 
+    def write_replaced_files(self, files: DataFrame, attempt: str) -> None:
+        """Write the files that a step replaces; they count once a ``replaced`` entry names the attempt."""
+        files.select("file_id", "batch_id", "file_path", "replaced_by").write.parquet(join_path(self.root, "replaced_files", attempt))
+
     def write_country_rows(self, rows: DataFrame, attempt: str) -> None:
         """Write routed rows per (table, batch) as a new attempt; a rerun never adds rows.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from feedwright.plans import corrections, load
+from feedwright.plans import changes, corrections, load
 from feedwright.plans.store import FeedStore
 from tests.conftest import LOWER_HEADER, feed, line
 from tests.test_load import AS_OF, base_tables, current_of, feed_tables, fresh_store
@@ -102,3 +102,57 @@ def test_strict_load_stops_at_the_first_bad_batch(spark, tmp_path):
     fine = files.where("batch_id != 11")
     corrections.run_feed_strict(store, fine, lines, AS_OF)
     assert {r.status for r in corrections.strict_report(store, fine, None).collect()} == {"loaded"}
+
+
+def test_second_withdrawal_keeps_the_first(spark, tmp_path):
+    files, lines = feed_tables(spark)
+    store, without = fresh_store(spark, tmp_path), fresh_store(spark, tmp_path)
+    load.run_feed_per_batch(store, files, lines, AS_OF)
+    for batch in (10, 12):
+        corrections.withdraw_batch(store, batch)
+    load.run_feed_per_batch(without, files.where("batch_id = 11"), lines.where("file_id = 2"), AS_OF)
+    assert current_of(store) == current_of(without)
+
+
+@pytest.mark.parametrize("run", [load.run_feed, load.run_feed_per_batch])
+def test_last_delivery_replaces_earlier_ones(spark, tmp_path, run):
+    files, lines = feed(
+        spark,
+        # The delivery in batch 12 is in lower case, so that batch is rejected and replaces nothing.
+        [(1, 10, "in/a.txt"), (2, 10, "in/b.txt"), (3, 11, "in/a.txt"), (4, 12, "in/b.txt", LOWER_HEADER), (5, 13, "in/a.txt")],
+        [
+            line(1, 2, "Xi", "X1", country="AU"), line(1, 3, "Yan", "Y1", last="20260101", country="IND"), line(2, 2, "Bo", "B1", country="UK"),
+            line(3, 2, "Xi", "X1", last="20230101", country="PHL"), line(4, 2, "Bo", "B1"), line(5, 2, "Vi", "V1", country="CAN"), line(5, 3, "Vi", "V1", country="CAN"),
+        ],
+    )
+    store, without = fresh_store(spark, tmp_path), fresh_store(spark, tmp_path)
+    run(store, files, lines, AS_OF)
+    run(without, files, lines.where("file_id NOT IN (1, 3)"), AS_OF)
+    for _ in range(2):
+        corrections.replace_redelivered(store, files)
+        assert current_of(store) == current_of(without)
+        assert {(r.id, r.file_id) for r in store.staged().collect()} == {(204, 2), (206, 5), (207, 5)}
+        assert sorted(r.id for r in store.country_rows().collect()) == [200, 204, 206, 207]
+        assert {(r.file_id, r.replaced_by) for r in store.replaced_files().collect()} == {(1, 5), (3, 5)}
+        run(store, files, lines, AS_OF)
+    corrections.withdraw_batch(store, 10)
+    assert "B1" not in current_of(store) and "V1" in current_of(store) and "X1" not in current_of(store)
+
+
+@pytest.mark.parametrize("policy", ["overwrite", "newest"])
+@pytest.mark.parametrize("run", [load.run_feed, load.run_feed_per_batch])
+def test_published_changes_lead_to_the_summary(spark, tmp_path, run, policy):
+    files, lines = feed_tables(spark)
+    store = fresh_store(spark, tmp_path)
+    copy = current_of(store)
+    run(store, files, lines, AS_OF, policy)
+    for _ in range(2):
+        changes.publish_changes(store)
+    rows = changes.published_changes(store).orderBy("batch_id", "customer_id").collect()
+    assert len({(r.batch_id, r.customer_id) for r in rows}) == len(rows)
+    for r in rows:
+        assert (r.change == "new") == (r.customer_id not in copy) and r.old_country == copy.get(r.customer_id, (None,))[0]
+        copy[r.customer_id] = (r.country, r.last_consulted_date)
+    assert copy == current_of(store)
+    want = {(10, "X1", "new"), (10, "Y1", "changed"), (10, "Z1", "new")} | ({(12, "X1", "changed")} if policy == "overwrite" else set())
+    assert {(r.batch_id, r.customer_id, r.change) for r in rows} == want
