@@ -37,7 +37,7 @@ PART_BUCKETS = 1 << 22
 PART_TEXT = 32 << 20
 
 #: Occurrences or entries that a task merges before it passes them on.
-MERGED = 1 << 22
+MERGED = 1 << 21
 
 #: Bytes of text that are split into words at once.
 CHUNK = 2 << 20
@@ -92,7 +92,8 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, _Words]]:
 
 def _bucket_blocks(buckets: list[np.ndarray]) -> pa.RecordBatch:
     """Occurrences as sorted blocks, one for each part of the table: gaps between buckets, in two planes, and counts."""
-    found = np.sort(np.concatenate(buckets))
+    found = np.concatenate(buckets)
+    found.sort()
     first = np.flatnonzero(np.diff(found, prepend=-1))
     times = np.diff(first, append=len(found)).astype(np.uint32)
     found = found[first]
@@ -118,8 +119,8 @@ def _count_phrases(bits: int):
                 at = at[longer]
                 hashes = words.extend(hashes[longer], at + length)
             if sum(map(len, found)) >= MERGED:
-                yield _bucket_blocks(found)
-                found = []
+                blocks, found = _bucket_blocks(found), []
+                yield blocks
         if found:
             yield _bucket_blocks(found)
 
@@ -135,7 +136,9 @@ def _common_buckets(min_count: int):
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, table = None, np.zeros(PART_BUCKETS, np.uint32)
         for batch in batches:
-            for of, low, high, n in zip(*(c.to_pylist() for c in batch.columns)):
+            for row in range(len(batch)):  # blocks are read where they lie, as a batch may hold many
+                of = batch["part"][row].as_py()
+                low, high, n = (batch[c][row].as_buffer() for c in ("low", "high", "n"))
                 if of != part:
                     if part is not None:
                         yield common(part, table)
@@ -201,9 +204,9 @@ def _fill_stripes(bits: int, common):
         held = []
         for lang, words in _chunks(batches):
             held += stripes(lang, words, known)
-            if sum(map(len, held)) >= MERGED // 4:
+            if sum(map(len, held)) >= MERGED // 2:
                 held = [_merged(held)]
-                if len(held[0]) >= MERGED // 8:
+                if len(held[0]) >= MERGED // 4:
                     yield from held.pop().to_batches()
         if held:
             yield from _merged(held).to_batches()
