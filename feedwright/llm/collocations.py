@@ -157,7 +157,8 @@ def _common_map(texts: DataFrame, min_count: int) -> tuple[int, bytes]:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(MAP_BITS.bit_length() - 1, (PART_BUCKETS * (size // PART_TEXT)).bit_length())
     blocks = texts.mapInArrow(_count_phrases(bits), "part long, low binary, high binary, n binary")
-    common = blocks.repartition("part").sortWithinPartitions("part").mapInArrow(_common_buckets(min_count), "bucket long")
+    # One task for each part on average: left to itself, Spark would gather small parts into large tasks.
+    common = blocks.repartition((1 << bits) // PART_BUCKETS, "part").sortWithinPartitions("part").mapInArrow(_common_buckets(min_count), "bucket long")
     bit = F.col("bucket").bitwiseAND(MAP_BITS - 1)
     rows = common.groupBy(F.floor(bit / 32768).cast("int").alias("row")).agg(F.bitmap_construct_agg(bit % 32768).alias("bits"))
     found = bytearray(MAP_BITS // 8)
