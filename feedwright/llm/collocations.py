@@ -33,8 +33,8 @@ MAX_WORDS = 5
 MAP_BITS = 1 << 27
 
 #: Buckets that are counted together, and the bytes of text that call for as many.
-PART_BUCKETS = 1 << 22
-PART_TEXT = 32 << 20
+PART_BUCKETS = 1 << 20
+PART_TEXT = 8 << 20
 
 #: Occurrences or entries that a task merges before it passes them on.
 MERGED = 1 << 21
