@@ -142,3 +142,16 @@ def test_over_wide_value_rejects_the_batch(spark):
     blocks = staging.staging_blocks(cleaning.classify_lines(files, lines, status=status))
     got = {r.batch_id: (r.width_violations, r.stageable) for r in staging.verdict_from_blocks(status, blocks).collect()}
     assert got == {20: (1, False), 21: (0, True)}
+
+
+def test_lines_are_cleaned_without_being_shuffled(spark, small_feed):
+    """Also when the tables are too large for Spark to choose a broadcast by itself."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for rows in (cleaning.clean_records(*small_feed), cleaning.rejects(*small_feed)):
+            plan = rows._jdf.queryExecution().executedPlan().toString()
+            assert "BroadcastHashJoin [file_id" in plan
+            assert plan.count("SortMergeJoin") <= 1  # files with their widest line
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
