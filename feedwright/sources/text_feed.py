@@ -36,7 +36,8 @@ def _csv(spark: SparkSession, paths, header: bool, schema: T.StructType) -> Data
 def with_positions(raw: DataFrame, name: str = "row_no") -> DataFrame:
     """Add the file path and the 1-based position of each row within its file.
 
-    ``raw`` must come straight from a file scan (no shuffle in between).
+    ``raw`` must come straight from a file scan (no shuffle in between). The
+    offsets, one row per split, are broadcast.
     """
     scanned = raw.select(
         "*",
@@ -52,7 +53,7 @@ def with_positions(raw: DataFrame, name: str = "row_no") -> DataFrame:
         "_path", "_split", "_first", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
     )
     return (
-        scanned.join(offsets, ["_path", "_split"])
+        scanned.join(F.broadcast(offsets), ["_path", "_split"])
         .withColumn(name, F.col("_offset") + F.col("_mono") - F.col("_first") + 1)
         .withColumnRenamed("_path", "file_path")
         .drop("_split", "_mono", "_first", "_offset")
@@ -84,7 +85,7 @@ def read_feed_text(spark: SparkSession, paths) -> tuple[DataFrame, DataFrame]:
     has_lead = F.col("header_line").startswith("|")
     has_marker = F.split(F.col("header_line"), r"\|", -1)[has_lead.cast("int")] == "H"
     envelope = head.select("file_path", has_lead.cast("int").alias("_lead"), F.coalesce(has_marker, F.lit(False)).cast("int").alias("_marker"))
-    data = rows.where(F.col("line_no") > 1).withColumn("_cells", split_cells(F.col("value"))).join(envelope, "file_path")
+    data = rows.where(F.col("line_no") > 1).withColumn("_cells", split_cells(F.col("value"))).join(F.broadcast(envelope), "file_path")
     first = F.col("_lead") + F.col("_marker")
     beyond = first + len(BUSINESS_COLUMNS)
     rest = F.slice("_cells", beyond + 1, F.greatest(F.size("_cells") - beyond, F.lit(1)))
@@ -106,13 +107,16 @@ def landed_files(spark: SparkSession, folder: str) -> dict[int, tuple[str, float
     return {int(f[0].rsplit("file_id=", 1)[1].split("/")[0]): f for f in found if not f[0].rsplit("/", 1)[1].startswith(("_", "."))}
 
 
-def read_feed_folder(spark: SparkSession, folder: str, file_ids: set[int] | None = None) -> tuple[DataFrame, DataFrame]:
+def read_feed_folder(
+    spark: SparkSession, folder: str, file_ids: set[int] | None = None, landed: dict[int, tuple[str, float, int]] | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The ``feed_files`` and ``feed_lines`` tables of the text files in a folder, or of some of them.
 
     Empty files are listed too, without a header. Times of arrival are those of the files.
+    ``landed`` may pass what :func:`landed_files` has just found.
     """
     ids = [F.regexp_extract("file_path", rf"{name}=(-?[0-9]+)", 1).cast("long").alias(name) for name in ("file_id", "batch_id")]
-    chosen = [f for i, f in landed_files(spark, folder).items() if file_ids is None or i in file_ids]
+    chosen = [f for i, f in (landed_files(spark, folder) if landed is None else landed).items() if file_ids is None or i in file_ids]
     listed = spark.createDataFrame(chosen, "file_path string, changed double, size long")
     listed = listed.select(*ids, "file_path", F.timestamp_seconds("changed").alias("received_at"))
     filled = [path for path, _, size in chosen if size]
@@ -145,7 +149,7 @@ def read_feed_files(spark: SparkSession, paths, null_words=NULL_WORDS) -> DataFr
     )
     keyed = lines.withColumn("file_id", F.col("file_path"))
     readable = file_status(files, keyed).where("readable").select("file_path")
-    records = keyed.join(readable, "file_path", "left_semi").select("file_path", "line_no", *BUSINESS_COLUMNS)
+    records = keyed.join(F.broadcast(readable), "file_path", "left_semi").select("file_path", "line_no", *BUSINESS_COLUMNS)
     return text_cells(records, null_words)
 
 

@@ -108,3 +108,17 @@ def test_text_folder_loads_like_the_stored_feed(spark, tmp_path):
         staged = {(r.batch_id, r.file_id, r.line_no): (r.id, r.customer_name) for r in store.staged().collect()}
         assert staged == {(10, 1, 2): (1, 'Ann 5" Lee'), (10, 1, 4): (2, "Bo|b"), (12, 4, 2): (3, "Di")}
         assert {r.customer_id: r.country for r in store.current().collect()} == {"01": "AU", "02": "CAN"}
+
+
+def test_lines_are_read_without_being_shuffled(spark, tmp_path):
+    """Also when the files are too large for Spark to choose a broadcast by itself."""
+    (tmp_path / "a.txt").write_text(HEADER + "\n|D|Ann|01|20200101|20240101|V1|Doc|ON|USA|01011980|A\n", encoding="utf-8")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        records = text_feed.read_feed_files(spark, str(tmp_path / "a.txt"))
+        assert [r.customer_id for r in records.collect()] == ["01"]
+        plan = records._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("strategy=broadcast") >= 5
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
