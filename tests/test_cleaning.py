@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -155,3 +156,11 @@ def test_lines_are_cleaned_without_being_shuffled(spark, small_feed):
             assert plan.count("SortMergeJoin") <= 1  # files with their widest line
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_code_for_cleaning_is_short_enough_to_be_compiled(spark, capsys):
+    """The JVM only interprets methods of more than 8,000 bytes."""
+    _, lines = feed(spark, [(1, 10)], [line(1, 2, "Ann", "A1")])
+    cleaning.typed_dates(cleaning.text_cells(lines)).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
