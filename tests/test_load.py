@@ -148,3 +148,14 @@ def test_rejected_first_batch_still_loads_what_was_pending(spark, tmp_path):
     load.run_feed_per_batch(one_by_one, files, lines, AS_OF)
     assert [r.country for r in one_by_one.current().collect()] == ["CAN"]
     assert at_once.current().collect() == one_by_one.current().collect()
+
+
+def test_files_written_do_not_grow_with_the_batches(spark, tmp_path):
+    """Twelve batches of one line in one load: a file per table and task, not per batch."""
+    many = range(1, 13)
+    files, lines = feed(spark, [(n, n) for n in many], [line(n, 2, "Ann", f"A{n}", country="USA") for n in many])
+    store = FeedStore(spark, str(tmp_path / "store"))
+    load.run_feed(store, files.coalesce(1), lines.coalesce(1), AS_OF)
+    assert {r.batch_id for r in store.country_table("table_united_states").collect()} == set(many)
+    for folder in ("staging", "country_rows"):
+        assert len(list((tmp_path / "store" / folder).rglob("*.parquet"))) <= spark.sparkContext.defaultParallelism
