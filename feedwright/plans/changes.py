@@ -61,7 +61,9 @@ def publish_changes(store: FeedStore) -> None:
     for load in loads:
         pending = store.staging().where(F.col("batch_id").isin(load.batches))
         changes = summary_changes(store.current(before=load.seq), pending, load)
-        changes.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy("batch_id", "attempt").parquet(changes_dir(store))
+        # Dealt by batch, or every task would write a file for each batch.
+        changes = changes.withColumn("attempt", F.lit(attempt)).hint("rebalance", "batch_id")
+        changes.write.mode("append").partitionBy("batch_id", "attempt").parquet(changes_dir(store))
     if loads:
         store.record(PUBLISHED, [(None, None)], attempt=attempt)
 
