@@ -150,18 +150,20 @@ def batch_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     classified = cleaning.classify_lines(files, lines, status=status)
     clean = classified.where(F.col("reason").isNull())
     widths = staging.batch_width_check(status, clean).select("batch_id", "stageable")
-    per_batch = (
-        classified.join(widths, "batch_id", "left")
-        .groupBy("batch_id")
-        .agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.count_if(F.col("reason").isNull()).alias("clean_rows"),
-            F.count_if(F.col("reason").isNotNull()).alias("rejected_lines"),
-            F.count_if(F.col("reason").isNull() & F.col("stageable")).alias("staged_rows"),
-            F.count_if(
-                F.col("reason").isNull() & F.col("stageable") & routing.is_routable(F.col("country"))
-            ).alias("routable_rows"),
-        )
+    # Lines are counted before they meet the verdict on their batch: one row per batch is shuffled, not the lines.
+    counts = classified.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("reason").isNull()).alias("clean_rows"),
+        F.count_if(F.col("reason").isNotNull()).alias("rejected_lines"),
+        F.count_if(F.col("reason").isNull() & routing.is_routable(F.col("country"))).alias("routable"),
+    )
+    per_batch = counts.join(widths, "batch_id", "left").select(
+        "batch_id",
+        "lines",
+        "clean_rows",
+        "rejected_lines",
+        F.when(F.col("stageable"), F.col("clean_rows")).alias("staged_rows"),
+        F.when(F.col("stageable"), F.col("routable")).alias("routable_rows"),
     )
     zeros = {c: 0 for c in ("lines", "clean_rows", "rejected_lines", "staged_rows", "routable_rows")}
     return (

@@ -164,3 +164,18 @@ def test_code_for_cleaning_is_short_enough_to_be_compiled(spark, capsys):
     cleaning.typed_dates(cleaning.text_cells(lines)).explain("codegen")
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) <= 8000
+
+
+def test_reconciliation_shuffles_no_lines(spark, tmp_path):
+    """The verdict on a batch meets the batch's counts; joined with the lines, all of them would be shuffled."""
+    from feedwright.jobs import batch_reconciliation
+
+    files, lines = feed(spark, [(1, 10), (2, 11)], [line(1, 2, "Ann", "A1"), line(1, 3, None, "A2"), line(2, 2, "Bo", "B1", vacc="much too wide")])
+    files.write.parquet(str(tmp_path / "feed_files.parquet"))
+    lines.write.parquet(str(tmp_path / "feed_lines.parquet"))
+    got = batch_reconciliation(spark, str(tmp_path))
+    assert sorted(map(tuple, got.collect())) == [(10, 2, 1, 1, 1, 1, 0), (11, 1, 1, 0, 0, 0, 0)]
+    plan = got._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    counted = next(n for n, row in enumerate(plan) if "Aggregate" in row and "AS lines#" in row)
+    # Both joins on the batch stand above the step that counts the lines.
+    assert len([row for row in plan[:counted] if re.search(r"Join LeftOuter, \(batch_id", row)]) == 2
