@@ -159,3 +159,17 @@ def test_files_written_do_not_grow_with_the_batches(spark, tmp_path):
     assert {r.batch_id for r in store.country_table("table_united_states").collect()} == set(many)
     for folder in ("staging", "country_rows"):
         assert len(list((tmp_path / "store" / folder).rglob("*.parquet"))) <= spark.sparkContext.defaultParallelism
+
+
+def test_a_load_reads_only_what_earlier_loads_left(spark, tmp_path):
+    files, lines = feed_tables(spark)
+    base, cur = base_tables(spark)
+    store = FeedStore(spark, str(tmp_path / "store"), base, cur)
+    first, *later = load.new_feed_batches(store, files)
+    load.stage_batches(store, files, lines, [first])
+    load.load_pending(store, AS_OF, per_batch_runs=True)
+    assert store.pending_attempts() == [] and store.pending().isEmpty()
+    load.stage_batches(store, files, lines, later)
+    assert len(store.pending_attempts()) == 1
+    run = load.LoadRun(store, AS_OF, per_batch_runs=True)
+    assert sorted(map(tuple, run.pending.collect())) == sorted(map(tuple, store.staging().where("NOT processed").collect()))
