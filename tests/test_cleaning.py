@@ -6,6 +6,7 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedwright.operators import cleaning, headers, staging
 from tests.conftest import HEADER, PLAIN_HEADER, feed, line
@@ -179,3 +180,33 @@ def test_reconciliation_shuffles_no_lines(spark, tmp_path):
     counted = next(n for n, row in enumerate(plan) if "Aggregate" in row and "AS lines#" in row)
     # Both joins on the batch stand above the step that counts the lines.
     assert len([row for row in plan[:counted] if re.search(r"Join LeftOuter, \(batch_id", row)]) == 2
+
+
+def test_code_for_staging_a_line_is_short_enough_to_be_compiled(spark, small_feed, tmp_path, capsys):
+    """The JVM runs methods of more than 8,000 bytes uncompiled, many times slower."""
+    files, lines = small_feed
+    lines.write.parquet(str(tmp_path / "lines"))
+    lines = spark.read.parquet(str(tmp_path / "lines"))
+    status = headers.file_status(files, lines).select("file_id", "batch_id", "readable").limit(3)
+    offsets = spark.range(1).select(*[F.col("id").alias(c) for c in ("batch_id", "file_id", staging.BLOCK, "_seq_off")])
+    known = F.broadcast(files.select("file_id"))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        staging.line_blocks(lines.join(known, "file_id", "left_semi")).explain("codegen")
+        staging.number_staged(cleaning.classify_lines(files, lines, status=status), F.broadcast(offsets), 0).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
+
+
+def test_plan_for_staging_equals_the_queries(spark, small_feed):
+    files, lines = small_feed
+    status = headers.file_status(files, lines)
+    blocks = staging.staging_blocks(cleaning.classify_lines(files, lines, status=status))
+    verdict = staging.verdict_from_blocks(status, blocks).collect()
+    plan = staging.plan_staging(headers.header_facts(files).collect(), staging.line_blocks(lines).collect())
+    assert plan.rejected == sorted(r.batch_id for r in verdict if not r.stageable)
+    assert plan.clean_rows == {r.batch_id: r.clean_rows for r in verdict if r.stageable}
+    assert plan.country_tables == {t for r in verdict if r.stageable for t in r.country_tables or []}

@@ -173,3 +173,15 @@ def test_a_load_reads_only_what_earlier_loads_left(spark, tmp_path):
     assert len(store.pending_attempts()) == 1
     run = load.LoadRun(store, AS_OF, per_batch_runs=True)
     assert sorted(map(tuple, run.pending.collect())) == sorted(map(tuple, store.staging().where("NOT processed").collect()))
+
+
+def test_loads_of_new_batches_are_planned_alike(spark, tmp_path):
+    """A plan that names the batches loaded before differs from load to load, so its code would be compiled each time."""
+    store = fresh_store(spark, tmp_path)
+    files, lines = feed_tables(spark)
+    load.run_feed(store, files, lines, AS_OF, batch_ids=[10])
+    load.stage_batches(store, files, lines, [12])
+    run = load.LoadRun(store, AS_OF, per_batch_runs=True)
+    assert run.batch_ids == [12] and run.pending.count() == 2
+    plan = run.merged_summary()._jdf.queryExecution().optimizedPlan().toString()
+    assert "10" not in [word.strip("(),") for word in plan.split()] and "batch_id" in plan
